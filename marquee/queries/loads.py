@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans.etl import parquet_targets, ratings_for_load, report_frame, run_etl as etl
 from marquee.queries.common import metadata, ratings, wiki
+from marquee.queries.ratings_reports import RATING_VALUE_COUNTS_SQL
 from marquee.session import new_work_dir
 from marquee.sinks.tables import LoadReport, TableTarget, load_table
 from marquee.sources.catalog import FILM_RATINGS
@@ -34,6 +35,12 @@ def load_ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target.path)
 
 
+# The ratings table as SQL: every row, epoch seconds as a UTC timestamp.
+LOAD_RATINGS_TABLE_SQL = """
+SELECT userId, movieId, rating, make_timestamp(timestamp * 1000000) AS timestamp
+FROM film_ratings"""
+
+
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows written and elapsed seconds of one ratings load."""
     _, report = _load_ratings(spark, data_dir)
@@ -71,6 +78,9 @@ def ratings_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(work + "/ratings")
 
 
+RATINGS_STREAM_LOAD_SQL = LOAD_RATINGS_TABLE_SQL
+
+
 def stream_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-(film, rating) counts over the rating files of
     ``data_dir`` read as a stream; returns the count table."""
@@ -79,3 +89,6 @@ def stream_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     query = start_rating_counts(stream, work + "/counts", work + "/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(work + "/counts")
+
+
+STREAM_RATING_COUNTS_SQL = RATING_VALUE_COUNTS_SQL

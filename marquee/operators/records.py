@@ -26,11 +26,23 @@ def parse_records(df: DataFrame, record_col: str = "record",
 
     Rows whose text is not a JSON object are dropped unless
     ``keep_non_objects``, in which case ``fields`` is null for them.
+
+    The parse runs in a one-row generator step.  Filters on the parsed map
+    (key presence, derived ids, parsed dates) then stay above it and read the
+    parsed value; pushed below a plain projection, each condition would parse
+    the JSON text again.
     """
-    out = df.withColumn(FIELDS, parse_record(F.col(record_col)))
+    others = [F.col(f"`{c}`") for c in df.columns]
+    parsed = struct_of(others + [parse_record(F.col(record_col)).alias(FIELDS)])
+    out = df.select(F.inline(F.array(parsed)))
     return out if keep_non_objects else out.where(F.col(FIELDS).isNotNull())
 
 
+def struct_of(cols: list[Column]) -> Column:
+    """A struct of the given (named) columns."""
+    return F.struct(*cols)
+
+
 def has_key(key: str, fields: str = FIELDS) -> Column:
     """Whether the record holds ``key`` (a JSON null value counts)."""
     return F.map_contains_key(F.col(fields), key)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.casts import (flag_to_boolean, strict_cast, strict_date,
                                      strict_integral_number)
-from marquee.session import checkpoint_root
+from marquee.session import materialize
 from marquee.sources.catalog import METADATA_COLUMNS
 
 KEEP_ADULT = "False"
@@ -78,5 +78,4 @@ def validated(df: DataFrame) -> DataFrame:
     the cleaned table evaluates every conversion on every kept row once, and
     later joins and reports read the stored result.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)

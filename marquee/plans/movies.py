@@ -29,10 +29,10 @@ from marquee.operators.reconcile import (date_conflict, drop_flagged,
                                          fill_zero_from_fallback, join_suffixed)
 from marquee.operators.records import FIELDS
 from marquee.plans.metadata import clean_film_metadata, validated
-from marquee.plans.wiki import (SYNONYM_KEYS, film_records, parsed_records,
-                                typed_columns, with_imdb_id)
-from marquee.functions.cells import first_present
-from marquee.session import checkpoint_root
+from marquee.plans.wiki import (SYNONYM_KEYS, TYPED_COLUMNS, film_records,
+                                parsed_records, with_imdb_id, with_typed_columns)
+from marquee.functions.cells import first_present, json_text
+from marquee.session import materialize
 
 # Wiki credit fields of the film table: output name -> record key, after
 # synonym merging.  Values become ARRAY<STRING>.
@@ -75,19 +75,20 @@ def _credit_key(target: str) -> list[str]:
 
 def wiki_side(records: DataFrame, credits: bool = False, language: bool = False) -> DataFrame:
     """Deduplicated wiki films with typed columns (and, on request, credit
-    arrays and the language cell as JSON text)."""
-    films = with_imdb_id(film_records(parsed_records(records)))
+    arrays and the language cell as JSON text), checkpointed."""
+    films = with_typed_columns(with_imdb_id(film_records(parsed_records(records))))
     fields = F.col(FIELDS)
-    cols = [F.col("pos"), F.col("imdb_id")]
-    cols += [c.alias(n) for n, c in typed_columns(fields).items()]
+    cols = [F.col("pos"), F.col("imdb_id")] + [F.col(c) for c in TYPED_COLUMNS]
     if credits:
-        cols += [to_string_array(first_present(fields, _credit_key(k))).alias(n)
-                 for n, k in CREDIT_FIELDS.items()]
+        cells = {f"_{n}": first_present(fields, _credit_key(k)) for n, k in CREDIT_FIELDS.items()}
+        films = films.withColumns(cells)
+        cols += [to_string_array(F.col(f"_{n}")).alias(n) for n in CREDIT_FIELDS]
     if language:
-        lang = fields["Language"]
-        cols.append(F.when(~(lang.isNull() | F.is_variant_null(lang)),
-                           F.to_json(lang)).alias("language"))
-    return keep_first_by_key(films.select(*cols), "imdb_id", "pos")
+        films = films.withColumn("_language", fields["Language"])
+        cols.append(json_text(F.col("_language")).alias("language"))
+    # One small row per film, read by the join and by every report on the
+    # pairs; stored once so filters on parsed values never re-run the parse.
+    return materialize(keep_first_by_key(films.select(*cols), "imdb_id", "pos"))
 
 
 def metadata_side(metadata: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -149,9 +150,7 @@ def rating_counts(ratings: DataFrame) -> tuple[DataFrame, list[float]]:
     """Per-(film, rating) counts, checkpointed, and their distinct rating
     values.  The counts are tiny next to the log, and materialising them lets
     the pivot's column discovery and the pivot itself share one scan."""
-    counts = rating_value_counts(ratings)
-    checkpoint_root(counts.sparkSession)
-    counts = counts.checkpoint(eager=True)
+    counts = materialize(rating_value_counts(ratings))
     return counts, distinct_rating_values(counts)
 
 

@@ -29,7 +29,7 @@ from marquee.operators.dedup import keep_first_by_key
 from marquee.operators.records import (FIELDS, filter_key_presence, fold_keys_to_map,
                                        key_coverage, merge_synonym_keys, parse_records,
                                        widen_records)
-from marquee.session import checkpoint_root
+from marquee.session import materialize
 
 # Keys that hold an alternative title of the film; folded into one map.
 ALT_TITLE_KEYS = [
@@ -128,7 +128,11 @@ def budget_text(fields: F.Column) -> F.Column:
 
 
 def typed_columns(fields: F.Column) -> dict[str, F.Column]:
-    """The typed film columns computed from one parsed record."""
+    """The typed film columns of one parsed record, as single expressions.
+
+    Convenient for ad-hoc use; :func:`with_typed_columns` computes the same
+    values in stages, which keeps the expression trees small.
+    """
     return {
         "title": json_string(fields["title"]),
         "url": json_string(fields["url"]),
@@ -140,6 +144,48 @@ def typed_columns(fields: F.Column) -> dict[str, F.Column]:
     }
 
 
+TYPED_COLUMNS = ["title", "url", "imdb_link", "box_office", "budget", "release_date",
+                 "running_time"]
+
+
+def with_typed_columns(df: DataFrame, fields: str = FIELDS) -> DataFrame:
+    """Add the typed film columns (:data:`TYPED_COLUMNS`) to parsed records.
+
+    Each parser reads its input several times; computing the raw cell, then
+    the cleaned text, then the value as separate projections means every step
+    reads a column instead of a copy of the previous step's expression, so
+    plans stay small and each regular expression runs once per row.
+    """
+    f = F.col(fields)
+    cells = df.withColumns({
+        "title": json_string(f["title"]),
+        "url": json_string(f["url"]),
+        "imdb_link": json_string(f[LINK_KEY]),
+        "_box_cell": f[BOX_OFFICE_KEY],
+        "_budget_cell": f[BUDGET_KEY],
+        "_release_cell": first_present(f, SYNONYM_KEYS["Release date"]),
+        "_running_cell": first_present(f, SYNONYM_KEYS["Running time"]),
+    })
+    flat = cells.withColumns({
+        "_box_text": flatten_cell(F.col("_box_cell")),
+        "_budget_text": flatten_cell(F.col("_budget_cell")),
+        "_release_text": flatten_cell(F.col("_release_cell")),
+        "_running_text": flatten_cell(F.col("_running_cell")),
+    })
+    cleaned = flat.withColumns({
+        "_box_text": collapse_money_range(F.col("_box_text")),
+        "_budget_text": clean_budget_text(F.col("_budget_text")),
+    })
+    parsed = cleaned.withColumns({
+        "box_office": parse_money(F.col("_box_text")),
+        "budget": parse_money(F.col("_budget_text")),
+        "release_date": parse_release_date(F.col("_release_text")),
+        "running_time": parse_running_time(F.col("_running_text")),
+    })
+    return parsed.drop("_box_cell", "_budget_cell", "_release_cell", "_running_cell",
+                       "_box_text", "_budget_text", "_release_text", "_running_text")
+
+
 def deduplicated_films(records: DataFrame) -> DataFrame:
     """``pos, imdb_id, record, fields`` of the first film record per id."""
     films = with_imdb_id(film_records(parsed_records(records)))
@@ -150,8 +196,7 @@ def wiki_typed_films(records: DataFrame) -> DataFrame:
     """One typed row per deduplicated film: ``pos, imdb_id, title, url,
     imdb_link, box_office, budget, release_date, running_time``."""
     films = with_imdb_id(film_records(parsed_records(records)))
-    typed = films.select("pos", "imdb_id", *[c.alias(n) for n, c in
-                                             typed_columns(F.col(FIELDS)).items()])
+    typed = with_typed_columns(films).select("pos", "imdb_id", *TYPED_COLUMNS)
     return keep_first_by_key(typed, "imdb_id", "pos")
 
 
@@ -195,12 +240,9 @@ def clean_wiki_films(records: DataFrame) -> DataFrame:
     films = with_imdb_id(film_records(parsed_records(records)))
     films = fold_keys_to_map(films, ALT_TITLE_KEYS, "alt_titles")
     films = merge_synonym_keys(films, SYNONYM_KEYS)
-    typed = typed_columns(F.col(FIELDS))
-    films = films.withColumns({n: typed[n] for n in
-                               ("box_office", "budget", "release_date", "running_time")})
+    films = with_typed_columns(films).drop("title", "url", "imdb_link")
     films = keep_first_by_key(films, "imdb_id", "pos").drop("record")
-    checkpoint_root(films.sparkSession)
-    films = films.checkpoint(eager=True)
+    films = materialize(films)
 
     rows = films.count()
     coverage = {r["key"]: r["non_null"] for r in key_coverage(films).collect()}

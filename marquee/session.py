@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every marquee job expects; applied only where the caller has not
 #: chosen a value.
@@ -63,3 +63,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/marquee/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the shared checkpoint folder and return the stored copy.
+
+    Used for small intermediate tables that several steps read: later filters
+    and joins read the stored rows instead of recomputing (and re-parsing)
+    the lineage, and the lineage is cut, so a lost executor does not force a
+    recomputation from the raw sources.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

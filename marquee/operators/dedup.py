@@ -1,12 +1,11 @@
 """Keyed deduplication that keeps the first row in file order.
 
-The winner of each key is found with a grouped ``min(order)``: Spark
-aggregates partially on every partition before the shuffle, so a key holding
-a large share of the rows (for example every record without an id, which
-form one group) shrinks to one row per partition instead of landing whole in
-one task.  The winning rows are then selected by a semi-join on the order
-column, which must be unique.  The payload columns never pass through the
-aggregation shuffle.
+Per key, ``min_by(row, order)`` picks the row with the smallest order value.
+It is an ordinary aggregate, so Spark reduces every partition to one row per
+key before the shuffle: a key holding a large share of the rows (for example
+every record without an id, which form one group) costs one row per
+partition in the exchange instead of landing whole in one task.  The input is
+read once; no window sorts a hot key's rows in one task.
 """
 
 from __future__ import annotations
@@ -19,10 +18,13 @@ def keep_first_by_key(df: DataFrame, key: str, order: str = "pos") -> DataFrame:
     """Keep, per distinct ``key`` value, the row with the smallest ``order``.
 
     Null keys form one group, which keeps exactly one row.  ``order`` must be
-    unique (it is the file position).
+    unique (it is the file position).  Columns keep their order.
     """
-    winners = df.groupBy(key).agg(F.min(order).alias(order)).select(order)
-    return df.join(winners, on=order, how="left_semi")
+    payload = [c for c in df.columns if c != key]
+    firsts = df.groupBy(key).agg(
+        F.min_by(F.struct(*[F.col(f"`{c}`") for c in payload]), F.col(order)).alias("_first"))
+    return firsts.select(*[F.col(key) if c == key else F.col("_first").getField(c).alias(c)
+                           for c in df.columns])
 
 
 def dedup_row_counts(df: DataFrame, key: str) -> DataFrame:

@@ -73,9 +73,11 @@ def _credit_key(target: str) -> list[str]:
     return SYNONYM_KEYS.get(target, [target])
 
 
-def wiki_side(records: DataFrame, credits: bool = False, language: bool = False) -> DataFrame:
-    """Deduplicated wiki films with typed columns (and, on request, credit
-    arrays and the language cell as JSON text), checkpointed."""
+def wiki_side(records: DataFrame, credits: bool = False, language: bool = False,
+              companies: bool = False) -> DataFrame:
+    """Deduplicated wiki films with typed columns, checkpointed.  On request
+    it adds the credit arrays, the language cell as JSON text and the
+    production companies as a string array."""
     films = with_typed_columns(with_imdb_id(film_records(parsed_records(records))))
     fields = F.col(FIELDS)
     cols = [F.col("pos"), F.col("imdb_id")] + [F.col(c) for c in TYPED_COLUMNS]
@@ -86,6 +88,10 @@ def wiki_side(records: DataFrame, credits: bool = False, language: bool = False)
     if language:
         films = films.withColumn("_language", fields["Language"])
         cols.append(json_text(F.col("_language")).alias("language"))
+    if companies:
+        films = films.withColumn("_companies",
+                                 first_present(fields, SYNONYM_KEYS["Production company(s)"]))
+        cols.append(to_string_array(F.col("_companies")).alias("production_company"))
     # One small row per film, read by the join and by every report on the
     # pairs; stored once so filters on parsed values never re-run the parse.
     return materialize(keep_first_by_key(films.select(*cols), "imdb_id", "pos"))

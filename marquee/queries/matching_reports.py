@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.profile import value_counts
+from marquee.operators.profile import constant_columns, value_counts
 from marquee.operators.reconcile import (columns_differ, crosstab_years, date_conflict,
                                          density_table, fill_zero_from_fallback as fill_zero,
                                          is_missing)
@@ -167,7 +167,46 @@ def movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.with_rating_counts(movies_table(spark, data_dir), ratings(spark, data_dir))
 
 
-def date_conflict_flag(pairs: DataFrame) -> DataFrame:
-    """Pairs with a boolean ``conflict`` column (for inspection)."""
-    return pairs.withColumn("conflict", date_conflict(F.col("release_date_wiki"),
-                                                      F.col("release_date_kaggle")))
+def missing_wiki_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs kept after the date check whose wiki release date is missing
+    (these survive the check because nothing can be compared)."""
+    kept = plan.without_date_conflicts(_dated_pairs(spark, data_dir))
+    return (kept.where(F.col("release_date_wiki").isNull())
+            .select("pos", "imdb_id", "kaggle_id", "release_date_kaggle"))
+
+
+def production_company_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sources' production companies for kept pairs, to decide which
+    source the film table keeps (the metadata's, for its structure)."""
+    wiki_side = plan.wiki_side(wiki(spark, data_dir), companies=True)
+    meta_side = plan.metadata_side(metadata(spark, data_dir),
+                                   ["imdb_id", "id", "release_date", "production_companies"])
+    kept = plan.without_date_conflicts(plan.matched_pairs(wiki_side, meta_side))
+    return kept.select("pos", "imdb_id", "kaggle_id",
+                       F.col("production_company").alias("production_companies_wiki"),
+                       F.col("production_companies").alias("production_companies_kaggle"))
+
+
+def movies_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the film table holding one value in every row (null
+    counting as a value); arrays compare as whole ordered lists."""
+    films = movies_table(spark, data_dir)
+    as_text = films.select(*[F.to_json(F.col(c)).alias(c) if t.startswith("array") else F.col(c)
+                             for c, t in films.dtypes])
+    return constant_columns(as_text)
+
+
+def movies_video_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of the metadata video flag over kept pairs, nulls included."""
+    pairs = _pairs(spark, data_dir, ["imdb_id", "id", "release_date", "video"])
+    kept = plan.without_date_conflicts(pairs)
+    return value_counts(kept, "video", count_name="pairs")
+
+
+def box_office_revenue_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density of (box office, revenue) over all pairs, missing values as
+    zero and nothing trimmed: the view that shows the outliers."""
+    pairs = _pairs(spark, data_dir, ["imdb_id", "id", "revenue"])
+    return density_table(pairs, F.coalesce(F.col("box_office"), F.lit(0.0)),
+                         F.coalesce(F.col("revenue"), F.lit(0.0)), MONEY_CELL,
+                         "box_office_cell", "revenue_cell")

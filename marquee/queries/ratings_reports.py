@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marquee.functions.casts import strict_cast
 from marquee.operators.profile import (approx_quantiles, describe_numeric, histogram,
                                        schema_profile)
+from marquee.operators.rows import sample_rows
 from marquee.operators.ratings import pivot_counts, rating_value_counts as count_ratings, unrated
 from marquee.plans.metadata import non_adult
 from marquee.plans.movies import rating_counts, with_rating_counts
@@ -19,6 +20,8 @@ from marquee.queries.common import metadata, ratings
 from marquee.sources.catalog import RATINGS_SCHEMA
 
 HISTOGRAM_BINS = 10
+SAMPLE_ROWS = 5
+SAMPLE_SEED = 42
 QUANTILE_ERROR = 0.001
 
 # The rating scale of the log: 0.5 to 5.0 in steps of 0.5, and the count
@@ -131,3 +134,8 @@ SELECT DISTINCT CAST(id AS BIGINT) AS kaggle_id FROM film_metadata m
 WHERE adult = 'False' AND NOT EXISTS (
   SELECT 1 FROM film_ratings r
   WHERE r.movieId = CAST(m.id AS BIGINT) AND r.rating IS NOT NULL AND r.userId IS NOT NULL)"""
+
+
+def ratings_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A few rating rows drawn at random without replacement."""
+    return sample_rows(ratings(spark, data_dir), SAMPLE_ROWS, SAMPLE_SEED)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.cells import flatten_cell, json_kind, json_text
+from marquee.functions.cells import flatten_cell, json_kind
 from marquee.operators.dedup import dedup_row_counts, keep_first_by_key
 from marquee.operators.records import (FIELDS, fold_keys_to_map, key_coverage,
                                        parse_records, record_keys, resolve_synonyms)
@@ -19,6 +19,7 @@ from marquee.plans.wiki import (ALT_TITLE_KEYS, BOX_OFFICE_KEY, BUDGET_KEY,
                                 SPARSE_NULL_SHARE, SYNONYM_FIELD_NAMES, SYNONYM_KEYS,
                                 film_records, with_imdb_id)
 from marquee.queries.common import wiki
+from marquee.session import materialize
 
 HEAD_ROWS = 5
 TAIL_ROWS = 5
@@ -158,7 +159,7 @@ FROM films"""
 
 
 def _kept_key_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = keep_first_by_key(_films_with_ids(spark, data_dir), "imdb_id", "pos")
+    kept = materialize(keep_first_by_key(_films_with_ids(spark, data_dir), "imdb_id", "pos"))
     rows = kept.count()
     coverage = key_coverage(kept)
     return coverage.select("key", (F.lit(rows) - F.col("non_null")).alias("nulls"),
@@ -220,8 +221,3 @@ def flatten_list_cells(spark: SparkSession, data_dir: str) -> DataFrame:
                       for k in FREE_TEXT_KEYS])
     return (parsed.select("pos", F.inline(cells))
             .where(F.col("text").isNotNull()))
-
-
-def wiki_text_field(fields, key: str):
-    """JSON text of one exact key (null when absent or JSON null)."""
-    return json_text(fields[key])

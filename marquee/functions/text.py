@@ -70,31 +70,39 @@ def clean_budget_text(text: Column) -> Column:
     return strip_citations(collapse_money_range(text))
 
 
-_DATE = java_regex(
-    f"(?:{DATE_FORM_ONE}|{DATE_FORM_TWO}|{DATE_FORM_THREE}|{DATE_FORM_FOUR})")
-_DATE_TWO_WHOLE = java_regex(f"^{DATE_FORM_TWO}$")
 _MONTH_PREFIX = "^(" + "|".join(MONTH_NAMES) + ")"
-_DAY_OF_FORM_ONE = java_regex(r"\s([123]\d),")
+# With ``all_days``, the full-date forms also accept days 1-9 ("July 4, 1997",
+# "1997-07-04"), which the catalogue's own rules read as 1 January.
+_ALL_DAYS_ONE = DATE_FORM_ONE.replace(r"\s[123]\d,", r"\s[0-3]?\d,")
+_ALL_DAYS_TWO = DATE_FORM_TWO.replace(r".[123]\d", r".[0-3]\d")
 
 
-def parse_release_date(text: Column) -> Column:
+def _date_patterns(all_days: bool) -> tuple[str, str, str]:
+    one, two = (_ALL_DAYS_ONE, _ALL_DAYS_TWO) if all_days else (DATE_FORM_ONE, DATE_FORM_TWO)
+    any_form = java_regex(f"(?:{one}|{two}|{DATE_FORM_THREE}|{DATE_FORM_FOUR})")
+    return any_form, java_regex(f"^{two}$"), java_regex(r"\s([0-3]?\d),")
+
+
+def parse_release_date(text: Column, all_days: bool = False) -> Column:
     """A DATE from free text; a missing month or day defaults to 1.
 
     The leftmost match of four forms is used, case-sensitively:
     'March 15, 2003' (days 10-39), '2003-03-15' (any separator), 'March 2003'
-    and '2003'.  'July 4, 1997' therefore gives 1997-01-01.  Impossible dates
-    such as February 30 give null.
+    and '2003'.  'July 4, 1997' therefore gives 1997-01-01, unless
+    ``all_days`` also accepts days 1-9.  Impossible dates such as February 30
+    give null.
     """
-    match = F.regexp_substr(text, F.lit(_DATE))
+    any_form, numeric_form, day_of_words_form = _date_patterns(all_days)
+    match = F.regexp_substr(text, F.lit(any_form))
     year = F.regexp_extract(match, "([0-9]{4})", 1)
     month_name = F.regexp_extract(match, _MONTH_PREFIX, 1)
-    is_numeric_form = match.rlike(_DATE_TWO_WHOLE)
+    is_numeric_form = match.rlike(numeric_form)
     month = (F.when(month_name != "",
                     F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]),
                                      month_name).cast("string"))
              .when(is_numeric_form, F.substring(match, 6, 2))
              .otherwise(F.lit("1")))
-    day_of_words = F.regexp_extract(match, _DAY_OF_FORM_ONE, 1)
+    day_of_words = F.regexp_extract(match, day_of_words_form, 1)
     day = (F.when(day_of_words != "", day_of_words)
            .when(is_numeric_form, F.substring(match, 9, 2))
            .otherwise(F.lit("1")))

@@ -162,3 +162,36 @@ def pattern_coverage(df: DataFrame, flags: dict[str, Column],
 def empty_like(spark: SparkSession, schema: str) -> DataFrame:
     """An empty report with the given schema."""
     return spark.createDataFrame([], schema)
+
+
+def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per column: ``column`` and ``nulls`` (rows holding null),
+    from a single aggregation."""
+    columns = list(columns or df.columns)
+    stats = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(f"c{i}")
+                     for i, c in enumerate(columns)])
+    long = stats.unpivot([], [f"c{i}" for i in range(len(columns))], "slot", "nulls")
+    names = F.create_map(*[x for i, c in enumerate(columns)
+                           for x in (F.lit(f"c{i}"), F.lit(c))])
+    return long.select(names[F.col("slot")].alias("column"),
+                       F.col("nulls").cast("bigint").alias("nulls"))
+
+
+def prune_sparse_columns(df: DataFrame, max_null_share: float = 0.9,
+                         keep: Sequence[str] = ()) -> DataFrame:
+    """Drop the columns whose null count is ``max_null_share`` of the rows or
+    more; columns in ``keep`` always stay.
+
+    The null counts are one schema-sized aggregate; the result keeps the
+    input's column order.
+    """
+    counts = {r["column"]: r["nulls"] for r in null_counts(df).collect()}
+    rows = df.count()
+    kept = [c for c in df.columns if c in keep or counts[c] < max_null_share * rows]
+    return df.select(*[F.col(f"`{c}`") for c in kept])
+
+
+def filter_out_of_domain(df: DataFrame, column: str, allowed: Sequence[object]) -> DataFrame:
+    """Rows whose ``column`` is not one of ``allowed``; null counts as outside."""
+    inside = F.col(f"`{column}`").isin(list(allowed))
+    return df.where(~F.coalesce(inside, F.lit(False)))

@@ -40,12 +40,15 @@ def pivot_counts(counts: DataFrame, values: Sequence[float], film: str = "movieI
                  rating: str = "rating") -> DataFrame:
     """One row per film, one count column per rating value (ascending).
 
-    A cell is null when the film has no row with that rating.
+    ``counts`` holds one row per (film, rating), so each cell is that row's
+    count, or null when the film has no row with that rating.  Written as one
+    conditional aggregate per value: a single partially aggregated shuffle on
+    the film key (a generic pivot would first re-aggregate by film and rating).
     """
     values = sorted(float(v) for v in values)
-    pivoted = counts.groupBy(film).pivot(rating, values).agg(F.first("count"))
-    # The pivot keeps the order of ``values``; name its columns by rule.
-    return pivoted.toDF(film, *[rating_column_name(v) for v in values])
+    cells = [F.max(F.when(F.col(rating) == F.lit(v), F.col("count"))).alias(rating_column_name(v))
+             for v in values]
+    return counts.groupBy(film).agg(*cells)
 
 
 def attach_rating_counts(films: DataFrame, counts: DataFrame, values: Sequence[float],

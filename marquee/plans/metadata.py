@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.casts import (flag_to_boolean, strict_cast, strict_date,
                                      strict_integral_number)
+from marquee.operators.profile import filter_out_of_domain
 from marquee.session import materialize
 from marquee.sources.catalog import METADATA_COLUMNS
 
@@ -41,8 +42,7 @@ def non_adult(metadata: DataFrame) -> DataFrame:
 def bad_adult_rows(metadata: DataFrame) -> DataFrame:
     """Rows whose adult flag is neither 'True' nor 'False' (null included);
     these are the broken, shifted export rows."""
-    ok = F.col("adult").isin("True", "False")
-    return metadata.where(~F.coalesce(ok, F.lit(False)))
+    return filter_out_of_domain(metadata, "adult", ["True", "False"])
 
 
 def typed_metadata_columns() -> dict[str, F.Column]:

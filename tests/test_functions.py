@@ -132,3 +132,10 @@ def test_strict_casts(spark):
 def test_flag_to_boolean(spark):
     assert _eval(spark, ["True", "true", None, "False", " True"], flag_to_boolean) == \
         [True, False, False, False, False]
+
+
+def test_release_date_all_days(spark):
+    got = _eval(spark, ["July 4, 1997", "1997-07-04", "March 15, 2003", "July 40, 1997"],
+                lambda c: parse_release_date(c, all_days=True))
+    assert got == [dt.date(1997, 7, 4), dt.date(1997, 7, 4), dt.date(2003, 3, 15),
+                   dt.date(1997, 1, 1)]

@@ -173,3 +173,17 @@ def test_rows_in_file_order(spark):
     assert len(sample) == 5 and len({r.pos for r in sample}) == 5
     assert sorted(r.pos for r in sample) == sorted(r.pos for r in sample_rows(df, 5, 7).collect())
     assert sample_rows(df.limit(3), 5).count() == 3
+
+
+def test_null_counts_and_sparse_pruning(spark):
+    from marquee.operators.profile import filter_out_of_domain, null_counts, prune_sparse_columns
+    rows = [(i, None if i < 9 else "x", None if i < 8 else "y", "z") for i in range(10)]
+    df = spark.createDataFrame(rows, "i int, a string, b string, c string")
+    assert {r.column: r.nulls for r in null_counts(df).collect()} == \
+        {"i": 0, "a": 9, "b": 8, "c": 0}
+    assert prune_sparse_columns(df).columns == ["i", "b", "c"]
+    assert prune_sparse_columns(df, keep=["a"]).columns == ["i", "a", "b", "c"]
+    flags = spark.createDataFrame([("True",), ("False",), (" False",), (None,)], "adult string")
+    assert sorted(map(str, (r.adult for r in
+                            filter_out_of_domain(flags, "adult", ["True", "False"]).collect()))) \
+        == [" False", "None"]

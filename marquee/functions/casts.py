@@ -46,7 +46,9 @@ def strict_integral_number(value: Column, column_name: str) -> Column:
 
 def strict_date(value: Column, column_name: str, fmt: str = "yyyy-MM-dd") -> Column:
     """DATE from text in ``fmt``; fails on text that is not such a date."""
-    converted = F.try_to_date(value, fmt)
+    parsed = F.try_to_date(value, fmt)
+    # Year 0 does not exist in the calendar; treat it as an impossible date.
+    converted = F.when(F.year(parsed) >= 1, parsed)
     return (F.when(value.isNotNull() & converted.isNull(),
                    _fail(column_name, f"not a {fmt} date", value))
             .otherwise(converted))

@@ -107,7 +107,8 @@ def parse_release_date(text: Column, all_days: bool = False) -> Column:
            .when(is_numeric_form, F.substring(match, 9, 2))
            .otherwise(F.lit("1")))
     iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(match.isNotNull(), F.try_to_date(iso, "yyyy-MM-dd"))
+    # Year 0 does not exist in the calendar dates are read in.
+    return F.when(match.isNotNull() & (year != "0000"), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 _DURATION = java_regex(DURATION)

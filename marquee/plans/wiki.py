@@ -244,9 +244,10 @@ def clean_wiki_films(records: DataFrame) -> DataFrame:
     films = keep_first_by_key(films, "imdb_id", "pos").drop("record")
     films = materialize(films)
 
-    rows = films.count()
+    totals = films.agg(F.count(F.lit(1)).alias("rows"),
+                       F.count("alt_titles").alias("alt_non_null")).first()
+    rows, alt_non_null = totals["rows"], totals["alt_non_null"]
     coverage = {r["key"]: r["non_null"] for r in key_coverage(films).collect()}
-    alt_non_null = films.where(F.col("alt_titles").isNotNull()).count()
     limit = SPARSE_NULL_SHARE * rows
     kept = sorted(k for k, n in coverage.items()
                   if k not in PARSED_KEYS and (rows - n < limit or k in PROTECTED_KEYS))

@@ -139,3 +139,10 @@ def test_release_date_all_days(spark):
                 lambda c: parse_release_date(c, all_days=True))
     assert got == [dt.date(1997, 7, 4), dt.date(1997, 7, 4), dt.date(2003, 3, 15),
                    dt.date(1997, 1, 1)]
+
+
+def test_year_zero_is_not_a_date(spark):
+    from marquee.functions.casts import strict_date
+    assert _eval(spark, ["0000-03-15", "0001"], parse_release_date) == [None, dt.date(1, 1, 1)]
+    with pytest.raises(Exception, match="release_date"):
+        _eval(spark, ["0000-01-01"], lambda c: strict_date(c, "release_date"))

@@ -139,3 +139,45 @@ def test_wiki_typed_films(spark, data_dir):
         rt = brute.first_present(obj, brute.RUNNING_KEYS)
         assert row.running_time == (brute.parse_minutes(brute.flatten(rt))
                                     if rt is not None else None)
+
+
+def test_clean_wiki_films_prunes_sparse_merged_keys(spark, data_dir):
+    import json
+    from marquee.plans.wiki import (ALT_TITLE_KEYS, PARSED_KEYS, PROTECTED_KEYS, SYNONYM_KEYS,
+                                    column_names_for)
+    kept = brute.kept_films(data_dir)
+    merged = []
+    for pos, obj in kept:
+        rec = {k: v for k, v in obj.items() if k not in ALT_TITLE_KEYS}
+        alt = {k: obj[k] for k in ALT_TITLE_KEYS if k in obj}
+        listed = {k for keys in SYNONYM_KEYS.values() for k in keys}
+        out = {k: v for k, v in rec.items() if k not in listed}
+        for target, keys in SYNONYM_KEYS.items():
+            present = [k for k in keys if k in rec]
+            if present:
+                out[target] = rec[present[0]]
+        merged.append((pos, out, alt or None))
+    rows = len(merged)
+    non_null = {}
+    for _, rec, _ in merged:
+        for k, v in rec.items():
+            non_null[k] = non_null.get(k, 0) + (v is not None)
+    keep = sorted(k for k, n in non_null.items()
+                  if k not in PARSED_KEYS and (rows - n < 0.9 * rows or k in PROTECTED_KEYS))
+    keep += [k for k in PROTECTED_KEYS if k not in non_null and k not in PARSED_KEYS]
+    alt_rows = sum(a is not None for _, _, a in merged)
+    fixed = ["pos", "imdb_id", "alt_titles", "box_office", "budget", "release_date",
+             "running_time"]
+    names = column_names_for(keep, set(fixed))
+    want_cols = ["pos", "imdb_id"] + (["alt_titles"] if rows - alt_rows < 0.9 * rows else []) \
+        + [names[k] for k in keep] + ["box_office", "budget", "release_date", "running_time"]
+    df = wiki_text.clean_wiki_films(spark, data_dir)
+    assert df.columns == want_cols
+    got = {r.pos: r for r in df.collect()}
+    assert set(got) == {p for p, _, _ in merged}
+    for pos, rec, _ in merged:
+        row = got[pos]
+        for k in keep:
+            cell = row[names[k]]
+            value = json.loads(cell.toJson()) if cell is not None else None
+            assert value == rec.get(k)

@@ -114,13 +114,15 @@ def parse_release_date(text: Column, all_days: bool = False) -> Column:
 _DURATION = java_regex(DURATION)
 
 
-def parse_running_time(text: Column) -> Column:
+def parse_running_time(text: Column, hour_forms: bool = True) -> Column:
     """Whole minutes (BIGINT) from free text.
 
     The leftmost match of 'H hours M' (any abbreviation of 'hours', minutes
     optional) or 'N m...' is used, the hour form first at each position:
     '102 min' gives 102, '1h 30m' 90 and '2 hours' 120.  Matching is
-    case-sensitive, so '102 Minutes' gives null.
+    case-sensitive, so '102 Minutes' gives null.  With ``hour_forms=False``
+    a text whose leftmost match is an hour form gives null, and only minute
+    counts are read.
     """
     hours = F.regexp_extract(text, _DURATION, 1)
     extra = F.regexp_extract(text, _DURATION, 2)
@@ -128,7 +130,7 @@ def parse_running_time(text: Column) -> Column:
     from_hours = F.try_add(F.try_multiply(hours.try_cast("bigint"), F.lit(60).cast("bigint")),
                            F.coalesce((F.nullif(extra, F.lit(""))).try_cast("bigint"),
                                       F.lit(0).cast("bigint")))
-    return (F.when(hours != "", from_hours)
+    return (F.when(hours != "", from_hours if hour_forms else F.lit(None).cast("bigint"))
             .when(minutes != "", minutes.try_cast("bigint")))
 
 

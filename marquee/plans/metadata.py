@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.casts import (flag_to_boolean, strict_cast, strict_date,
-                                     strict_integral_number)
+from marquee.functions.casts import (flag_to_boolean, lenient_double, strict_cast,
+                                     strict_date, strict_integral_number)
 from marquee.operators.profile import filter_out_of_domain
 from marquee.session import materialize
 from marquee.sources.catalog import METADATA_COLUMNS
@@ -45,6 +45,22 @@ def bad_adult_rows(metadata: DataFrame) -> DataFrame:
     return filter_out_of_domain(metadata, "adult", ["True", "False"])
 
 
+def lenient_metadata_columns() -> dict[str, F.Column]:
+    """Conversions that turn bad text into null instead of failing."""
+    c = F.col
+    return {
+        "budget": c("budget").try_cast("bigint"), "id": c("id").try_cast("bigint"),
+        "popularity": lenient_double(c("popularity")), "revenue": lenient_double(c("revenue")),
+        "runtime": lenient_double(c("runtime")),
+        "vote_average": lenient_double(c("vote_average")),
+        "vote_count": F.when(F.floor(lenient_double(c("vote_count")))
+                             == lenient_double(c("vote_count")),
+                             lenient_double(c("vote_count")).cast("bigint")),
+        "release_date": F.try_to_date(c("release_date"), "yyyy-MM-dd"),
+        "video": flag_to_boolean(c("video")),
+    }
+
+
 def typed_metadata_columns() -> dict[str, F.Column]:
     """Strict conversions of the metadata text columns."""
     c = F.col
@@ -61,10 +77,11 @@ def typed_metadata_columns() -> dict[str, F.Column]:
     }
 
 
-def clean_film_metadata(metadata: DataFrame) -> DataFrame:
+def clean_film_metadata(metadata: DataFrame, strict: bool = True) -> DataFrame:
     """Typed, non-adult metadata rows (repeated rows kept), columns as in
-    :data:`CLEAN_METADATA_TYPES`."""
-    typed = typed_metadata_columns()
+    :data:`CLEAN_METADATA_TYPES`.  With ``strict=False`` text that does not
+    convert becomes null instead of failing the job."""
+    typed = typed_metadata_columns() if strict else lenient_metadata_columns()
     kept = non_adult(metadata)
     return kept.select(*[typed[n].alias(n) if n in typed else F.col(n)
                          for n in METADATA_COLUMNS if n != "adult"])

@@ -146,3 +146,24 @@ def test_year_zero_is_not_a_date(spark):
     assert _eval(spark, ["0000-03-15", "0001"], parse_release_date) == [None, dt.date(1, 1, 1)]
     with pytest.raises(Exception, match="release_date"):
         _eval(spark, ["0000-01-01"], lambda c: strict_date(c, "release_date"))
+
+
+def test_running_time_without_hour_forms(spark):
+    got = _eval(spark, ["1h 30m", "102 min"], lambda c: parse_running_time(c, hour_forms=False))
+    assert got == [None, 102]
+
+
+def test_lenient_metadata(spark):
+    from marquee.plans.metadata import clean_film_metadata
+    from marquee.sources.catalog import METADATA_COLUMNS
+    # Made-up export rows: one clean, one with unparseable numbers and date.
+    good = {c: None for c in METADATA_COLUMNS} | {"adult": "False", "id": "7", "budget": "5",
+                                                 "vote_count": "3.0", "release_date": "2001-02-03"}
+    bad = good | {"id": "x", "budget": "1.5", "vote_count": "2.5", "release_date": "2001-02-30"}
+    df = spark.createDataFrame([tuple(r[c] for c in METADATA_COLUMNS) for r in (good, bad)],
+                               ", ".join(f"{c} string" for c in METADATA_COLUMNS))
+    rows = sorted(clean_film_metadata(df, strict=False).collect(), key=lambda r: r.id or 0)
+    assert [(r.id, r.budget, r.vote_count, r.release_date) for r in rows] == \
+        [(None, None, None, None), (7, 5, 3, dt.date(2001, 2, 3))]
+    with pytest.raises(Exception):
+        clean_film_metadata(df).collect()

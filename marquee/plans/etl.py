@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.casts import epoch_to_timestamp
 from marquee.plans.movies import movies_table, with_rating_counts
-from marquee.session import checkpoint_root
+from marquee.session import materialize
 from marquee.sinks.tables import LoadReport, TableTarget, load_table, read_target
 
 TABLE_NAMES = ("movies", "ratings", "movies_with_ratings")
@@ -36,8 +36,7 @@ def run_etl(wiki_records: DataFrame, metadata: DataFrame, ratings: DataFrame,
     # Build the enriched table from the stored film table instead of
     # recomputing the join.
     if targets["movies"].jdbc_url:
-        checkpoint_root(spark)
-        stored = movies.checkpoint(eager=True)
+        stored = materialize(movies, "movies")
     else:
         stored = read_target(spark, targets["movies"])
     enriched = with_rating_counts(stored, ratings)

@@ -88,10 +88,10 @@ def clean_film_metadata(metadata: DataFrame, strict: bool = True) -> DataFrame:
 
 
 def validated(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder.
+    """Store ``df`` in the shared checkpoint folder and read it back.
 
     Strict conversions only fail when evaluated, and an optimizer may filter
-    rows (for example null join keys) before a projection runs.  Checkpointing
+    rows (for example null join keys) before a projection runs.  Storing
     the cleaned table evaluates every conversion on every kept row once, and
     later joins and reports read the stored result.
     """

@@ -4,9 +4,9 @@ Data flow::
 
     wiki records --clean, dedup--> wiki side  --+
                                                 +--join on imdb_id--> pairs
-    metadata --non-adult, typed, checkpoint---> meta side --+
+    metadata --non-adult, typed, stored-------> meta side --+
     pairs --drop date conflicts, fill zeros, shape--> 31-column film table
-    ratings --count per (film, rating), checkpoint--> counts --pivot--+
+    ratings --count per (film, rating), stored--> counts --pivot--+
     film table --left join on kaggle_id----------------------------------> films with counts
 
 The metadata side is not deduplicated, so a repeated metadata row gives one
@@ -75,7 +75,7 @@ def _credit_key(target: str) -> list[str]:
 
 def wiki_side(records: DataFrame, credits: bool = False, language: bool = False,
               companies: bool = False) -> DataFrame:
-    """Deduplicated wiki films with typed columns, checkpointed.  On request
+    """Deduplicated wiki films with typed columns, stored once.  On request
     it adds the credit arrays, the language cell as JSON text and the
     production companies as a string array."""
     films = with_typed_columns(with_imdb_id(film_records(parsed_records(records))))
@@ -99,7 +99,7 @@ def wiki_side(records: DataFrame, credits: bool = False, language: bool = False,
 
 def metadata_side(metadata: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cleaned non-adult metadata restricted to ``columns`` (``id`` becomes
-    ``kaggle_id``), checkpointed so every strict conversion has run on every
+    ``kaggle_id``), stored so every strict conversion has run on every
     kept row before any join filters rows."""
     clean = clean_film_metadata(metadata).select(*columns)
     return validated(clean.withColumnRenamed("id", "kaggle_id"))
@@ -153,7 +153,7 @@ def movies_table(records: DataFrame, metadata: DataFrame) -> DataFrame:
 
 
 def rating_counts(ratings: DataFrame) -> tuple[DataFrame, list[float]]:
-    """Per-(film, rating) counts, checkpointed, and their distinct rating
+    """Per-(film, rating) counts, stored once, and their distinct rating
     values.  The counts are tiny next to the log, and materialising them lets
     the pivot's column discovery and the pivot itself share one scan."""
     counts = materialize(rating_value_counts(ratings))

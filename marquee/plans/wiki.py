@@ -235,7 +235,8 @@ def clean_wiki_films(records: DataFrame) -> DataFrame:
 
     The kept key set depends on the data: one aggregation counts the non-null
     values per key (a schema-sized result).  The deduplicated films are
-    checkpointed first so the count and the output read the same rows once.
+    stored first (see :func:`marquee.session.materialize`) so the counts and
+    the output read the same rows once.
     """
     films = with_imdb_id(film_records(parsed_records(records)))
     films = fold_keys_to_map(films, ALT_TITLE_KEYS, "alt_titles")

@@ -65,13 +65,18 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/marquee/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Store ``df`` in the shared checkpoint folder and return the stored copy.
-
-    Used for small intermediate tables that several steps read: later filters
-    and joins read the stored rows instead of recomputing (and re-parsing)
-    the lineage, and the lineage is cut, so a lost executor does not force a
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Store ``df`` as Parquet in the shared checkpoint folder and return a
+    DataFrame reading the stored copy.
+
+    Used for small intermediate tables that several steps read.  The plan
+    runs once (a reliable ``checkpoint()`` would run it a second time to
+    write it), later filters and joins read the stored rows instead of
+    recomputing and re-parsing the lineage, the planner sees the stored
+    size when it picks a join strategy, and a lost executor does not force a
     recomputation from the raw sources.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -73,14 +73,17 @@ def _credit_key(target: str) -> list[str]:
     return SYNONYM_KEYS.get(target, [target])
 
 
-def wiki_side(records: DataFrame, credits: bool = False, language: bool = False,
+def wiki_side(records: DataFrame, columns: Sequence[str] = tuple(TYPED_COLUMNS),
+              credits: bool = False, language: bool = False,
               companies: bool = False) -> DataFrame:
-    """Deduplicated wiki films with typed columns, stored once.  On request
-    it adds the credit arrays, the language cell as JSON text and the
-    production companies as a string array."""
+    """Deduplicated wiki films (``pos``, ``imdb_id`` and the typed
+    ``columns`` asked for), stored once.  On request it adds the credit
+    arrays, the language cell as JSON text and the production companies as a
+    string array.  Only the requested parsers run: columns not asked for are
+    pruned before the table is stored."""
     films = with_typed_columns(with_imdb_id(film_records(parsed_records(records))))
     fields = F.col(FIELDS)
-    cols = [F.col("pos"), F.col("imdb_id")] + [F.col(c) for c in TYPED_COLUMNS]
+    cols = [F.col("pos"), F.col("imdb_id")] + [F.col(c) for c in columns]
     if credits:
         cells = {f"_{n}": first_present(fields, _credit_key(k)) for n, k in CREDIT_FIELDS.items()}
         films = films.withColumns(cells)

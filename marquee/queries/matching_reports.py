@@ -26,8 +26,8 @@ _PAIR_COLUMNS = ["pos", "imdb_id", "kaggle_id", "title_wiki", "title_kaggle"]
 
 
 def _pairs(spark: SparkSession, data_dir: str, meta_columns: list[str],
-           **wiki_options) -> DataFrame:
-    wiki_side = plan.wiki_side(wiki(spark, data_dir), **wiki_options)
+           wiki_columns: list[str], **wiki_options) -> DataFrame:
+    wiki_side = plan.wiki_side(wiki(spark, data_dir), wiki_columns, **wiki_options)
     meta_side = plan.metadata_side(metadata(spark, data_dir), meta_columns)
     return plan.matched_pairs(wiki_side, meta_side)
 
@@ -35,7 +35,7 @@ def _pairs(spark: SparkSession, data_dir: str, meta_columns: list[str],
 def wiki_metadata_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a deduplicated wiki film and a non-adult metadata row
     with the same film-database id."""
-    return _pairs(spark, data_dir, ["imdb_id", "id", "title"]).select(*_PAIR_COLUMNS)
+    return _pairs(spark, data_dir, ["imdb_id", "id", "title"], ["title"]).select(*_PAIR_COLUMNS)
 
 
 _PAIRS_SQL = f"""
@@ -78,7 +78,7 @@ WHERE title_kaggle IS NULL OR title_kaggle = ''"""
 
 
 def _dated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _pairs(spark, data_dir, ["imdb_id", "id", "release_date"])
+    return _pairs(spark, data_dir, ["imdb_id", "id", "release_date"], ["release_date"])
 
 
 def release_date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def date_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def budget_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density of (wiki budget, metadata budget) pairs in $10M cells,
     missing values as zero."""
-    pairs = _pairs(spark, data_dir, ["imdb_id", "id", "budget"])
+    pairs = _pairs(spark, data_dir, ["imdb_id", "id", "budget"], ["budget"])
     return density_table(pairs, F.coalesce(F.col("budget_wiki"), F.lit(0.0)),
                          F.col("budget_kaggle").cast("double"), MONEY_CELL,
                          "budget_wiki_cell", "budget_kaggle_cell")
@@ -113,7 +113,7 @@ def budget_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_office_revenue_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density of (box office, revenue) pairs in $10M cells, box office of a
     billion or more (or missing) trimmed, missing revenue as zero."""
-    pairs = _pairs(spark, data_dir, ["imdb_id", "id", "revenue"])
+    pairs = _pairs(spark, data_dir, ["imdb_id", "id", "revenue"], ["box_office"])
     trimmed = pairs.where(F.col("box_office") < F.lit(float(BOX_OFFICE_TRIM)))
     return density_table(trimmed, F.col("box_office"),
                          F.coalesce(F.col("revenue"), F.lit(0.0)), MONEY_CELL,
@@ -123,7 +123,8 @@ def box_office_revenue_comparison(spark: SparkSession, data_dir: str) -> DataFra
 def fill_zero_from_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runtime, budget and revenue per pair: metadata unless exactly 0, then
     the wiki value."""
-    pairs = _pairs(spark, data_dir, ["imdb_id", "id", "runtime", "budget", "revenue"])
+    pairs = _pairs(spark, data_dir, ["imdb_id", "id", "runtime", "budget", "revenue"],
+                   ["running_time", "budget", "box_office"])
     return pairs.select(
         "pos", "imdb_id", "kaggle_id",
         fill_zero(F.col("runtime"), F.col("running_time")).alias("runtime"),
@@ -134,14 +135,16 @@ def fill_zero_from_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency of the wiki language cell over kept pairs; a list is one
     ordered value."""
-    pairs = _pairs(spark, data_dir, ["imdb_id", "id", "release_date"], language=True)
+    pairs = _pairs(spark, data_dir, ["imdb_id", "id", "release_date"], ["release_date"],
+                   language=True)
     kept = plan.without_date_conflicts(pairs)
     return value_counts(kept, "language", count_name="pairs")
 
 
 def original_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency of the metadata original-language code over kept pairs."""
-    pairs = _pairs(spark, data_dir, ["imdb_id", "id", "release_date", "original_language"])
+    pairs = _pairs(spark, data_dir, ["imdb_id", "id", "release_date", "original_language"],
+                   ["release_date"])
     kept = plan.without_date_conflicts(pairs)
     return value_counts(kept, "original_language", count_name="pairs")
 
@@ -178,7 +181,7 @@ def missing_wiki_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def production_company_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sources' production companies for kept pairs, to decide which
     source the film table keeps (the metadata's, for its structure)."""
-    wiki_side = plan.wiki_side(wiki(spark, data_dir), companies=True)
+    wiki_side = plan.wiki_side(wiki(spark, data_dir), ["release_date"], companies=True)
     meta_side = plan.metadata_side(metadata(spark, data_dir),
                                    ["imdb_id", "id", "release_date", "production_companies"])
     kept = plan.without_date_conflicts(plan.matched_pairs(wiki_side, meta_side))
@@ -198,7 +201,8 @@ def movies_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movies_video_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency of the metadata video flag over kept pairs, nulls included."""
-    pairs = _pairs(spark, data_dir, ["imdb_id", "id", "release_date", "video"])
+    pairs = _pairs(spark, data_dir, ["imdb_id", "id", "release_date", "video"],
+                   ["release_date"])
     kept = plan.without_date_conflicts(pairs)
     return value_counts(kept, "video", count_name="pairs")
 
@@ -206,7 +210,7 @@ def movies_video_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_office_revenue_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density of (box office, revenue) over all pairs, missing values as
     zero and nothing trimmed: the view that shows the outliers."""
-    pairs = _pairs(spark, data_dir, ["imdb_id", "id", "revenue"])
+    pairs = _pairs(spark, data_dir, ["imdb_id", "id", "revenue"], ["box_office"])
     return density_table(pairs, F.coalesce(F.col("box_office"), F.lit(0.0)),
                          F.coalesce(F.col("revenue"), F.lit(0.0)), MONEY_CELL,
                          "box_office_cell", "revenue_cell")

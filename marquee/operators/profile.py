@@ -34,16 +34,21 @@ def schema_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 
 def value_counts(df: DataFrame, column: str | Column, name: str | None = None,
-                 count_name: str = "count", dropna: bool = False) -> DataFrame:
+                 count_name: str = "count", dropna: bool = False,
+                 ordered: bool = False) -> DataFrame:
     """Frequency table of one column; null is a value of its own unless
-    ``dropna``.  Ordered most frequent first for display."""
+    ``dropna``.  With ``ordered`` the most frequent values come first (a
+    global sort, which costs a sampling pass; leave it off for tables that are
+    stored or joined rather than shown)."""
     col = F.col(column) if isinstance(column, str) else column
     name = name or (column if isinstance(column, str) else "value")
     src = df.select(col.alias(name))
     if dropna:
         src = src.where(F.col(name).isNotNull())
-    return (src.groupBy(name).agg(F.count(F.lit(1)).alias(count_name))
-            .orderBy(F.desc(count_name), F.asc_nulls_first(name)))
+    counts = src.groupBy(name).agg(F.count(F.lit(1)).alias(count_name))
+    if ordered:
+        counts = counts.orderBy(F.desc(count_name), F.asc_nulls_first(name))
+    return counts
 
 
 def constant_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -127,8 +132,7 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     edge_rows = spark.createDataFrame(edges, "bin int, lower double, upper double")
     return (edge_rows.join(counts, "bin", "left")
             .select("bin", "lower", "upper",
-                    F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
-            .orderBy("bin"))
+                    F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))
 
 
 def approx_quantiles(df: DataFrame, column: str,

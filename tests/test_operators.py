@@ -106,14 +106,15 @@ def test_describe_and_quantiles(spark):
 def test_histogram_edges(spark):
     values = [0.5 + 0.5 * i for i in range(10)] + [0.95, 5.0, None]
     df = spark.createDataFrame([(v,) for v in values], "r double")
-    rows = histogram(df, "r").collect()
+    rows = sorted(histogram(df, "r").collect(), key=lambda r: r.bin)
     assert [r.bin for r in rows] == list(range(10))
     assert sum(r.rows for r in rows) == 12
     for r in rows:
         inside = [v for v in values if v is not None and r.lower <= v
                   and (v < r.upper or (r.bin == 9 and v <= 5.0))]
         assert r.rows == len(inside)
-    flat = histogram(spark.createDataFrame([(2.0,), (2.0,)], "r double"), "r").collect()
+    flat = sorted(histogram(spark.createDataFrame([(2.0,), (2.0,)], "r double"), "r").collect(),
+                  key=lambda r: r.bin)
     assert [r.rows for r in flat] == [2] + [0] * 9 and flat[3].lower == flat[3].upper == 2.0
     assert histogram(spark.createDataFrame([(None,)], "r double"), "r").count() == 0
 

@@ -33,16 +33,11 @@ def parse_records(df: DataFrame, record_col: str = "record",
     the JSON text again.
     """
     others = [F.col(f"`{c}`") for c in df.columns]
-    parsed = struct_of(others + [parse_record(F.col(record_col)).alias(FIELDS)])
+    parsed = F.struct(*others, parse_record(F.col(record_col)).alias(FIELDS))
     out = df.select(F.inline(F.array(parsed)))
     return out if keep_non_objects else out.where(F.col(FIELDS).isNotNull())
 
 
-def struct_of(cols: list[Column]) -> Column:
-    """A struct of the given (named) columns."""
-    return F.struct(*cols)
-
-
 def has_key(key: str, fields: str = FIELDS) -> Column:
     """Whether the record holds ``key`` (a JSON null value counts)."""
     return F.map_contains_key(F.col(fields), key)
@@ -151,6 +146,10 @@ def distinct_keys(df: DataFrame, fields: str = FIELDS) -> list[str]:
     return sorted(r["key"] for r in rows)
 
 
-def non_null_key_counts(df: DataFrame, fields: str = FIELDS) -> DataFrame:
-    """Per key present in any record: ``non_null`` records holding a value."""
-    return key_coverage(df, fields).select("key", "non_null")
+def records_to_table(df: DataFrame, names: Mapping[str, str] | None = None,
+                     fields: str = FIELDS) -> DataFrame:
+    """Widen records to a table: one VARIANT column per distinct key found in
+    any record (absent key or JSON null -> SQL null), keys renamed by
+    ``names``.  The key set is discovered with one distributed aggregation
+    and is schema-sized."""
+    return widen_records(df, distinct_keys(df, fields), names, fields)

@@ -188,3 +188,12 @@ def test_null_counts_and_sparse_pruning(spark):
     assert sorted(map(str, (r.adult for r in
                             filter_out_of_domain(flags, "adult", ["True", "False"]).collect()))) \
         == [" False", "None"]
+
+
+def test_records_to_table(spark):
+    from marquee.operators.records import records_to_table
+    df = parse_records(spark.createDataFrame(RECORDS, "pos long, record string"))
+    wide = records_to_table(df.drop("record"), names={"Directed by": "directed_by"})
+    assert set(wide.columns) >= {"pos", "directed_by", "Director", "imdb_link", "French"}
+    rows = {r.pos: r for r in wide.collect()}
+    assert rows[0].directed_by is None and rows[2].Director.toJson() == '"D"'

@@ -141,3 +141,36 @@ def test_stream_counts_keep_running_totals(spark):
     _write_ratings(spark, landing, "b", [(2, 10, 4.0, 1), (3, 12, 2.5, 7), (4, None, 1.0, 7)])
     assert run() == {(10, 4.0): 2, (12, 2.5): 1}
     assert run() == {(10, 4.0): 2, (12, 2.5): 1}
+
+
+def test_raw_files_give_the_same_film_table(spark, sf001):
+    import csv
+
+    import duckdb
+
+    from marquee.plans.movies import movies_table
+    from marquee.queries.common import metadata, wiki
+
+    folder = _scratch()
+    records = duckdb.sql(f"SELECT record FROM '{sf001}/wiki_records.parquet' ORDER BY pos")
+    with open(os.path.join(folder, "wiki.json"), "w") as f:
+        f.write("[" + ",\n".join(r[0] for r in records.fetchall()) + "]")
+    meta = duckdb.sql(f"SELECT * FROM '{sf001}/film_metadata.parquet'")
+    with open(os.path.join(folder, "meta.csv"), "w", newline="") as f:
+        out = csv.writer(f, quoting=csv.QUOTE_MINIMAL)
+        out.writerow([d[0] for d in meta.description])
+        out.writerows([["" if v is None else v for v in row] for row in meta.fetchall()])
+
+    raw = movies_table(read_json_array_records(spark, os.path.join(folder, "wiki.json")),
+                       read_metadata_csv(spark, os.path.join(folder, "meta.csv")))
+    stored = movies_table(wiki(spark, sf001), metadata(spark, sf001))
+
+    def rows(df):
+        def norm(v):
+            if v == "" or v is None:
+                return None
+            return tuple(v) if isinstance(v, list) else v
+        return sorted((tuple(norm(v) for v in r) for r in df.collect()),
+                      key=repr)
+
+    assert rows(raw) == rows(stored)

@@ -174,3 +174,14 @@ def test_raw_files_give_the_same_film_table(spark, sf001):
                       key=repr)
 
     assert rows(raw) == rows(stored)
+
+
+def test_catalog_table_target(spark):
+    target = TableTarget(table="marquee_test_ratings")
+    df = spark.range(10).withColumnRenamed("id", "userId")
+    load_table(df, target, mode="overwrite")
+    report = load_table(df, target, mode="append")
+    assert report.rows_loaded == 10
+    assert read_target(spark, target).count() == 20
+    load_table(df, target, mode="overwrite")
+    assert read_target(spark, target).count() == 10

@@ -16,8 +16,6 @@ from marquee.functions.patterns import (
     MONTH_NAMES, PLAIN_MINUTES, java_regex)
 
 _MONEY = java_regex(f"(?:{MONEY_WORD_FORM}|{MONEY_GROUP_FORM})", ignore_case=True)
-_WORD_FORM = java_regex(MONEY_WORD_FORM, ignore_case=True)
-_GROUP_FORM = java_regex(MONEY_GROUP_FORM, ignore_case=True)
 _BILLION_END = java_regex(r"billi?on$", ignore_case=True)
 _MILLION_END = java_regex(r"milli?on$", ignore_case=True)
 # Characters dropped before reading the amount: "$", group commas, blanks and
@@ -25,6 +23,20 @@ _MILLION_END = java_regex(r"milli?on$", ignore_case=True)
 _MONEY_NOISE = java_regex(r"[$,\sa-zA-Z]")
 
 
+def matches(text: Column, pattern: str, ignore_case: bool = False) -> Column:
+    """Whether a Python-dialect ``pattern`` occurs anywhere in the text."""
+    return text.rlike(java_regex(pattern, ignore_case=ignore_case))
+
+
+def extract_groups(text: Column, pattern: str, groups: int,
+                   ignore_case: bool = False) -> list[Column]:
+    """The capture groups 1..``groups`` of the leftmost match of a
+    Python-dialect ``pattern``; a group that did not take part (or matched
+    nothing), and every group when there is no match, is null."""
+    java = java_regex(pattern, ignore_case=ignore_case)
+    return [F.nullif(F.regexp_extract(text, java, i), F.lit("")) for i in range(1, groups + 1)]
+
+
 def collapse_money_range(text: Column) -> Column:
     """Replace a money range by its upper bound: '$10–12 million' becomes
     '$12 million'.  The match is greedy up to the last dash, so a trailing
@@ -39,12 +51,12 @@ def strip_citations(text: Column) -> Column:
 
 def has_money_word_form(text: Column) -> Column:
     """Whether the text contains '$N million/billion' (case-insensitive)."""
-    return text.rlike(_WORD_FORM)
+    return matches(text, MONEY_WORD_FORM, ignore_case=True)
 
 
 def has_money_group_form(text: Column) -> Column:
     """Whether the text contains '$1,234,567' not followed by a scale word."""
-    return text.rlike(_GROUP_FORM)
+    return matches(text, MONEY_GROUP_FORM, ignore_case=True)
 
 
 def parse_money(text: Column) -> Column:
@@ -111,9 +123,6 @@ def parse_release_date(text: Column, all_days: bool = False) -> Column:
     return F.when(match.isNotNull() & (year != "0000"), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
-_DURATION = java_regex(DURATION)
-
-
 def parse_running_time(text: Column, hour_forms: bool = True) -> Column:
     """Whole minutes (BIGINT) from free text.
 
@@ -124,21 +133,18 @@ def parse_running_time(text: Column, hour_forms: bool = True) -> Column:
     a text whose leftmost match is an hour form gives null, and only minute
     counts are read.
     """
-    hours = F.regexp_extract(text, _DURATION, 1)
-    extra = F.regexp_extract(text, _DURATION, 2)
-    minutes = F.regexp_extract(text, _DURATION, 3)
+    hours, extra, minutes = extract_groups(text, DURATION, 3)
     from_hours = F.try_add(F.try_multiply(hours.try_cast("bigint"), F.lit(60).cast("bigint")),
-                           F.coalesce((F.nullif(extra, F.lit(""))).try_cast("bigint"),
-                                      F.lit(0).cast("bigint")))
-    return (F.when(hours != "", from_hours if hour_forms else F.lit(None).cast("bigint"))
-            .when(minutes != "", minutes.try_cast("bigint")))
+                           F.coalesce(extra.try_cast("bigint"), F.lit(0).cast("bigint")))
+    return (F.when(hours.isNotNull(), from_hours if hour_forms else F.lit(None).cast("bigint"))
+            .when(minutes.isNotNull(), minutes.try_cast("bigint")))
 
 
 def is_plain_minutes(text: Column) -> Column:
     """Whether the whole text is 'N minutes' (case-insensitive)."""
-    return text.rlike(java_regex(PLAIN_MINUTES, ignore_case=True))
+    return matches(text, PLAIN_MINUTES, ignore_case=True)
 
 
 def is_loose_minutes(text: Column) -> Column:
     """Whether the text starts like a minute count: digits, blanks, 'm'."""
-    return text.rlike(java_regex(LOOSE_MINUTES, ignore_case=True))
+    return matches(text, LOOSE_MINUTES, ignore_case=True)

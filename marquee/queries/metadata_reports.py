@@ -94,3 +94,17 @@ SELECT belongs_to_collection, CAST(budget AS BIGINT) AS budget, genres, homepage
        CAST(vote_average AS DOUBLE) AS vote_average,
        CAST(CAST(vote_count AS DOUBLE) AS BIGINT) AS vote_count
 FROM film_metadata WHERE adult = 'False'"""
+
+
+def metadata_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film-database ids held by more than one non-adult metadata row: each
+    copy makes its own pair when the sources are joined."""
+    kept = metadata(spark, data_dir).where(F.col("adult") == "False")
+    counts = kept.where(F.col("imdb_id").isNotNull()).groupBy("imdb_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids"))
+    return counts.where(F.col("rows") > 1)
+
+
+METADATA_REPEATED_IDS_SQL = """
+SELECT imdb_id, count(*) AS rows, count(DISTINCT id) AS ids FROM film_metadata
+WHERE adult = 'False' AND imdb_id IS NOT NULL GROUP BY imdb_id HAVING count(*) > 1"""

@@ -221,3 +221,21 @@ def flatten_list_cells(spark: SparkSession, data_dir: str) -> DataFrame:
                       for k in FREE_TEXT_KEYS])
     return (parsed.select("pos", F.inline(cells))
             .where(F.col("text").isNotNull()))
+
+
+def wiki_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film-database ids (null included) carried by more than one film
+    record: the copies that keep-first deduplication removes, with the
+    position that is kept."""
+    films = _films_with_ids(spark, data_dir)
+    counts = films.groupBy("imdb_id").agg(F.count(F.lit(1)).alias("records"),
+                                          F.min("pos").alias("kept_pos"))
+    return counts.where(F.col("records") > 1)
+
+
+WIKI_REPEATED_IDS_SQL = f"""
+WITH films AS (
+  SELECT pos, {_IMDB_ID_SQL} AS imdb_id FROM wiki_records WHERE {_FILM_FILTER_SQL}
+)
+SELECT imdb_id, count(*) AS records, min(pos) AS kept_pos FROM films
+GROUP BY imdb_id HAVING count(*) > 1"""

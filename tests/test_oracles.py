@@ -15,7 +15,8 @@ CASES = [
     (wiki_reports, "wiki_slice_rows"), (wiki_reports, "wiki_imdb_ids"),
     (wiki_reports, "wiki_keep_first_by_imdb"), (wiki_reports, "wiki_key_coverage"),
     (wiki_reports, "wiki_non_string_cells"), (wiki_reports, "wiki_null_counts"),
-    (wiki_reports, "wiki_sparse_key_prune"),
+    (wiki_reports, "wiki_sparse_key_prune"), (wiki_reports, "wiki_repeated_ids"),
+    (metadata_reports, "metadata_repeated_ids"),
     (metadata_reports, "clean_film_metadata"), (metadata_reports, "metadata_adult_counts"),
     (metadata_reports, "metadata_bad_adult_rows"),
     (metadata_reports, "metadata_constant_columns"),

@@ -8,11 +8,14 @@ ever gathered.  Multi-column profiles compute every column in a single
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.session import materialize
+
 
 def schema_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per column: ``column``, ``type`` (SQL type name, lower case),
@@ -74,24 +77,97 @@ def constant_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
             .where(F.col("column").isNotNull()))
 
 
+#: Distinct values up to which exact quantiles read the (value, count) table
+#: whole; above it they are located without gathering it.
+QUANTILE_DISTINCT_LIMIT = 100_000
+#: Distinct values per range partition when locating quantiles at scale.
+QUANTILE_VALUES_PER_PARTITION = 1_000_000
+
+
+def _interpolate(position: float, value_at) -> float:
+    lo, hi = math.floor(position), math.ceil(position)
+    a, b = value_at(lo), value_at(hi)
+    return a + (b - a) * (position - lo)
+
+
+def exact_quantiles(df: DataFrame, column: str, quantiles: Sequence[float]) -> list:
+    """Exact quantiles of a numeric column, linearly interpolated between the
+    sorted values at positions floor(q(n-1)) and ceil(q(n-1)); every entry
+    is None when the column has no value.
+
+    Values are first counted per distinct value (partially aggregated).  When
+    there are at most :data:`QUANTILE_DISTINCT_LIMIT` distinct values, that
+    small table is read whole.  Otherwise it is range-partitioned by value,
+    each partition's total is read (one number per partition), running sums
+    are taken inside each partition, and only the rows holding the wanted
+    positions are read -- no task or driver ever holds all distinct values.
+    """
+    spark = df.sparkSession
+    values = df.select(F.col(f"`{column}`").cast("double").alias("v"))
+    values = values.where(F.col("v").isNotNull() & ~F.isnan("v"))
+    counts = materialize(values.groupBy("v").agg(F.count(F.lit(1)).alias("n")), "quantiles")
+    size = counts.agg(F.count(F.lit(1)).alias("distinct"), F.sum("n").alias("total")).first()
+    total = size["total"] or 0
+    if total == 0:
+        return [None for _ in quantiles]
+    positions = [q * (total - 1) for q in quantiles]
+    wanted = sorted({k for p in positions for k in (math.floor(p), math.ceil(p))})
+
+    if size["distinct"] <= QUANTILE_DISTINCT_LIMIT:
+        rows = sorted((r["v"], r["n"]) for r in counts.collect())
+        ends, running = [], 0
+        for v, n in rows:
+            running += n
+            ends.append((running, v))
+        found = {}
+        i = 0
+        for k in wanted:
+            while ends[i][0] <= k:
+                i += 1
+            found[k] = ends[i][1]
+    else:
+        parts = max(spark.sparkContext.defaultParallelism,
+                    math.ceil(size["distinct"] / QUANTILE_VALUES_PER_PARTITION))
+        ranged = materialize(counts.repartitionByRange(parts, "v")
+                             .withColumn("part", F.spark_partition_id()), "quantiles")
+        totals = sorted((r["part"], r["n"]) for r in
+                        ranged.groupBy("part").agg(F.sum("n").alias("n")).collect())
+        offsets, running = {}, 0
+        for part, n in totals:
+            offsets[part], running = running, running + n
+        offset = F.create_map(*[x for part, o in offsets.items()
+                                for x in (F.lit(part), F.lit(o))])
+        within = Window.partitionBy("part").orderBy("v").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        spans = ranged.withColumn("end", F.sum("n").over(within) + offset[F.col("part")])
+        spans = spans.withColumn("start", F.col("end") - F.col("n"))
+        hit = F.lit(False)
+        for k in wanted:
+            hit = hit | ((F.col("start") <= k) & (F.lit(k) < F.col("end")))
+        found = {}
+        for r in spans.where(hit).collect():
+            for k in wanted:
+                if r["start"] <= k < r["end"]:
+                    found[k] = r["v"]
+    return [_interpolate(p, found.__getitem__) for p in positions]
+
+
 def describe_numeric(df: DataFrame, column: str) -> DataFrame:
     """count, mean, std (sample), min, q25, q50, q75, max of one column.
 
-    Quartiles are exact and linearly interpolated between the sorted values at
-    positions floor(q(n-1)) and ceil(q(n-1)).  Spark's exact ``percentile``
-    keeps one counter per distinct value, merged across partitions, so memory
-    follows the number of distinct values, not rows.
+    Moments come from one aggregation; the quartiles are exact and linearly
+    interpolated (:func:`exact_quantiles`).
     """
-    c = F.col(column)
-    quartiles = F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    c = F.col(f"`{column}`")
+    q25, q50, q75 = exact_quantiles(df, column, (0.25, 0.5, 0.75))
     stats = df.agg(F.count(c).alias("count"), F.avg(c).alias("mean"),
-                   F.stddev_samp(c).alias("std"), F.min(c).alias("min"),
-                   quartiles.alias("q"), F.max(c).alias("max"))
+                   F.stddev_samp(c).alias("std"), F.min(c).alias("min"), F.max(c).alias("max"))
     return stats.select(
         "count", "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
         F.col("min").cast("double").alias("min"),
-        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"),
+        F.lit(q25).cast("double").alias("q25"), F.lit(q50).cast("double").alias("q50"),
+        F.lit(q75).cast("double").alias("q75"),
         F.col("max").cast("double").alias("max"))
 
 

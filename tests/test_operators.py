@@ -197,3 +197,25 @@ def test_records_to_table(spark):
     assert set(wide.columns) >= {"pos", "directed_by", "Director", "imdb_link", "French"}
     rows = {r.pos: r for r in wide.collect()}
     assert rows[0].directed_by is None and rows[2].Director.toJson() == '"D"'
+
+
+def test_exact_quantiles_both_paths(spark, monkeypatch):
+    from marquee.operators import profile
+    values = [random.Random(3).randint(0, 400) / 4 for _ in range(500)] + [None]
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(4)
+    known = sorted(v for v in values if v is not None)
+
+    def expected(q):
+        p = q * (len(known) - 1)
+        lo, hi = int(p // 1), -int(-p // 1)
+        return known[lo] + (known[hi] - known[lo]) * (p - lo)
+
+    qs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
+    small = profile.exact_quantiles(df, "x", qs)
+    monkeypatch.setattr(profile, "QUANTILE_DISTINCT_LIMIT", 10)
+    monkeypatch.setattr(profile, "QUANTILE_VALUES_PER_PARTITION", 50)
+    large = profile.exact_quantiles(df, "x", qs)
+    for q, a, b in zip(qs, small, large):
+        assert abs(a - expected(q)) < 1e-9 and abs(b - expected(q)) < 1e-9
+    empty = spark.createDataFrame([(None,)], "x double")
+    assert profile.exact_quantiles(empty, "x", (0.5,)) == [None]

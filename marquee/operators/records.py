@@ -150,6 +150,8 @@ def records_to_table(df: DataFrame, names: Mapping[str, str] | None = None,
                      fields: str = FIELDS) -> DataFrame:
     """Widen records to a table: one VARIANT column per distinct key found in
     any record (absent key or JSON null -> SQL null), keys renamed by
-    ``names``.  The key set is discovered with one distributed aggregation
-    and is schema-sized."""
+    ``names``.  The key set, discovered with one distributed aggregation,
+    becomes the schema, so this suits sources whose key set is bounded; for
+    open-ended keys, prune rare keys on the executors first (as the clean
+    wiki table does) and widen the rest with :func:`widen_records`."""
     return widen_records(df, distinct_keys(df, fields), names, fields)

@@ -248,11 +248,15 @@ def clean_wiki_films(records: DataFrame) -> DataFrame:
     totals = films.agg(F.count(F.lit(1)).alias("rows"),
                        F.count("alt_titles").alias("alt_non_null")).first()
     rows, alt_non_null = totals["rows"], totals["alt_non_null"]
-    coverage = {r["key"]: r["non_null"] for r in key_coverage(films).collect()}
     limit = SPARSE_NULL_SHARE * rows
-    kept = sorted(k for k, n in coverage.items()
-                  if k not in PARSED_KEYS and (rows - n < limit or k in PROTECTED_KEYS))
-    kept += [k for k in PROTECTED_KEYS if k not in coverage and k not in PARSED_KEYS]
+    # The rule runs on the executors: only keys that survive it (each covers
+    # more than a tenth of the films, so there are few) reach the driver,
+    # however many rare or junk keys the records hold.
+    dense = key_coverage(films).where(
+        (F.lit(rows) - F.col("non_null") < F.lit(limit))
+        | F.col("key").isin(PROTECTED_KEYS))
+    kept = sorted(r["key"] for r in dense.select("key").collect() if r["key"] not in PARSED_KEYS)
+    kept += [k for k in PROTECTED_KEYS if k not in kept and k not in PARSED_KEYS]
     fixed = ["pos", "imdb_id", "alt_titles", "box_office", "budget", "release_date",
              "running_time"]
     names = column_names_for(kept, set(fixed))

@@ -155,16 +155,21 @@ def movies_table(records: DataFrame, metadata: DataFrame) -> DataFrame:
     return _shape(reconciled(without_date_conflicts(pairs)), MOVIES_COLUMNS)
 
 
-def rating_counts(ratings: DataFrame) -> tuple[DataFrame, list[float]]:
-    """Per-(film, rating) counts, stored once, and their distinct rating
-    values.  The counts are tiny next to the log, and materialising them lets
-    the pivot's column discovery and the pivot itself share one scan."""
-    counts = materialize(rating_value_counts(ratings))
-    return counts, distinct_rating_values(counts)
-
-
-def with_rating_counts(films: DataFrame, ratings: DataFrame,
-                       film_key: str = "kaggle_id") -> DataFrame:
-    """Every film row plus one zero-filled count column per rating value."""
-    counts, values = rating_counts(ratings)
-    return attach_rating_counts(films, counts, values, film_key=film_key)
+def rating_counts(ratings: DataFrame,
+                  values: Sequence[float] | None = None) -> tuple[DataFrame, list[float]]:
+    """Per-(film, rating) counts, stored once, and the rating values that
+    become count columns: ``values`` when given (a known rating scale), else
+    the distinct values found.  The counts are tiny next to the log; storing
+    them lets the value discovery and the pivot share one scan of it."""
+    counts = materialize(rating_value_counts(ratings), "rating-counts")
+    found = sorted(float(v) for v in values) if values is not None \
+        else distinct_rating_values(counts)
+    return counts, found
+
+
+def with_rating_counts(films: DataFrame, ratings: DataFrame, film_key: str = "kaggle_id",
+                       values: Sequence[float] | None = None) -> DataFrame:
+    """Every film row plus one zero-filled count column per rating value
+    (``values``, or the distinct values of the log)."""
+    counts, found = rating_counts(ratings, values)
+    return attach_rating_counts(films, counts, found, film_key=film_key)

@@ -8,11 +8,14 @@ on new source files replaces the tables instead of failing or doubling them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.casts import epoch_to_timestamp
-from marquee.plans.movies import movies_table, with_rating_counts
+from marquee.operators.ratings import attach_rating_counts
+from marquee.plans.movies import movies_table, rating_counts
 from marquee.session import materialize
 from marquee.sinks.tables import LoadReport, TableTarget, load_table, read_target
 
@@ -28,18 +31,28 @@ def ratings_for_load(ratings: DataFrame) -> DataFrame:
 def run_etl(wiki_records: DataFrame, metadata: DataFrame, ratings: DataFrame,
             targets: dict[str, TableTarget], mode: str = "errorifexists") -> list[LoadReport]:
     """Transform the sources and load the three tables named in ``targets``
-    (keys ``movies``, ``ratings``, ``movies_with_ratings``)."""
+    (keys ``movies``, ``ratings``, ``movies_with_ratings``).
+
+    The film table, the ratings load and the rating counts do not depend on
+    each other, so they run as concurrent Spark jobs; the enriched table is
+    then built from the stored film table and the stored counts.
+    """
     spark = wiki_records.sparkSession
     movies = movies_table(wiki_records, metadata)
-    reports = [load_table(movies, targets["movies"], mode)]
-    reports.append(load_table(ratings_for_load(ratings), targets["ratings"], mode))
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        movies_load = pool.submit(load_table, movies, targets["movies"], mode)
+        ratings_load = pool.submit(load_table, ratings_for_load(ratings), targets["ratings"],
+                                   mode)
+        counting = pool.submit(rating_counts, ratings)
+        reports = [movies_load.result(), ratings_load.result()]
+        counts, values = counting.result()
     # Build the enriched table from the stored film table instead of
     # recomputing the join.
     if targets["movies"].jdbc_url:
         stored = materialize(movies, "movies")
     else:
         stored = read_target(spark, targets["movies"])
-    enriched = with_rating_counts(stored, ratings)
+    enriched = attach_rating_counts(stored, counts, values)
     reports.append(load_table(enriched, targets["movies_with_ratings"], mode))
     return reports
 

@@ -16,9 +16,25 @@ from marquee.functions.patterns import java_regex, IMDB_ID
 RECORD_TYPE = "map<string,variant>"
 
 
+def last_entry_per_key(parsed: Column) -> Column:
+    """The map with one entry per key, the last one in the text, as a JSON
+    object with a repeated key means; maps without repeats pass unchanged."""
+    entries = F.map_entries(parsed)
+    last = F.filter(entries, lambda e, i: ~F.exists(
+        F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]))
+    repeated = F.size(F.array_distinct(F.map_keys(parsed))) < F.size(parsed)
+    return F.when(repeated, F.map_from_entries(last)).otherwise(parsed)
+
+
 def parse_record(record: Column) -> Column:
-    """Parse JSON text into a key -> variant map; null unless it is an object."""
-    return F.from_json(record, RECORD_TYPE)
+    """Parse JSON text into a key -> variant map; null unless it is an object.
+    A key written twice in one object keeps its last value.
+
+    The parsed map is read several times by the repeated-key rule; on whole
+    tables use :func:`marquee.operators.records.parse_records`, which parses
+    once and applies the rule to the parsed column.
+    """
+    return last_entry_per_key(F.from_json(record, RECORD_TYPE))
 
 
 def is_json_null(value: Column) -> Column:

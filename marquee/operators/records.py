@@ -15,7 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.cells import first_present, is_json_null, json_text, parse_record
+from marquee.functions.cells import (RECORD_TYPE, first_present, is_json_null, json_text,
+                                     last_entry_per_key)
 
 FIELDS = "fields"
 
@@ -33,8 +34,13 @@ def parse_records(df: DataFrame, record_col: str = "record",
     the JSON text again.
     """
     others = [F.col(f"`{c}`") for c in df.columns]
-    parsed = F.struct(*others, parse_record(F.col(record_col)).alias(FIELDS))
-    out = df.select(F.inline(F.array(parsed)))
+    parsed = df.select(F.inline(F.array(F.struct(
+        *others, F.from_json(F.col(record_col), RECORD_TYPE).alias(FIELDS)))))
+    # A key written twice in one object keeps its last value.  This step is a
+    # generator too, so it runs once per row on the parsed column and filters
+    # never copy it into their conditions.
+    out = parsed.select(F.inline(F.array(F.struct(
+        *others, last_entry_per_key(F.col(FIELDS)).alias(FIELDS)))))
     return out if keep_non_objects else out.where(F.col(FIELDS).isNotNull())
 
 

@@ -167,3 +167,12 @@ def test_lenient_metadata(spark):
         [(None, None, None, None), (7, 5, 3, dt.date(2001, 2, 3))]
     with pytest.raises(Exception):
         clean_film_metadata(df).collect()
+
+
+def test_repeated_json_key_keeps_last_value(spark):
+    df = spark.createDataFrame([('{"a": 1, "b": 2, "a": [3]}',), ('{"a": 1}',), ('[1]',)],
+                               "r string")
+    rows = df.select(F.to_json(parse_record(F.col("r"))).alias("m")).collect()
+    assert json.loads(rows[0].m) == {"b": 2, "a": [3]}
+    assert json.loads(rows[1].m) == {"a": 1}
+    assert rows[2].m is None

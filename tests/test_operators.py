@@ -219,3 +219,13 @@ def test_exact_quantiles_both_paths(spark, monkeypatch):
         assert abs(a - expected(q)) < 1e-9 and abs(b - expected(q)) < 1e-9
     empty = spark.createDataFrame([(None,)], "x double")
     assert profile.exact_quantiles(empty, "x", (0.5,)) == [None]
+
+
+def test_parse_records_keeps_last_of_repeated_keys(spark):
+    df = spark.createDataFrame([(0, '{"Director": "A", "imdb_link": "tt1", "Director": null}')],
+                               "pos long, record string")
+    parsed = parse_records(df)
+    coverage = {r.key: (r.records, r.non_null) for r in key_coverage(parsed).collect()}
+    assert coverage["Director"] == (1, 0)
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

@@ -178,21 +178,23 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     last bin also holds max.  Empty bins are listed with 0.  When min = max
     every value is in bin 0.  No rows when the column has no value.
 
-    The bounds are one scalar aggregate; bin assignment and counting are a
-    second, partially aggregated pass.  The bin table has ``bins`` rows.
+    The input is read once: values are counted per distinct value (partially
+    aggregated, stored), and the bounds and the bins come from that table.
+    The bin table has ``bins`` rows.
     """
     spark = df.sparkSession
-    c = F.col(column).cast("double")
-    bounds = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi")).first()
+    values = df.select(F.col(f"`{column}`").cast("double").alias("v"))
+    values = values.where(F.col("v").isNotNull() & ~F.isnan("v"))
+    counts = materialize(values.groupBy("v").agg(F.count(F.lit(1)).alias("n")), "histogram")
+    bounds = counts.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     schema = "bin int, lower double, upper double, rows bigint"
     if lo is None:
         return spark.createDataFrame([], schema)
     width = (hi - lo) / bins
     edges = [(k, lo + k * width, lo + (k + 1) * width) for k in range(bins)]
-    values = df.select(c.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
     if width == 0:
-        binned = values.select(F.lit(0).alias("bin"))
+        binned = counts.select(F.lit(0).alias("bin"), "n")
     else:
         guess = F.least(F.greatest(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)),
                                    F.lit(0)), F.lit(bins - 1)).cast("int")
@@ -203,10 +205,10 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
         exact = (F.when((F.col("v") < lower) & (guess > 0), guess - 1)
                  .when((F.col("v") >= upper) & (guess < bins - 1), guess + 1)
                  .otherwise(guess))
-        binned = values.select(exact.alias("bin"))
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("rows"))
+        binned = counts.select(exact.alias("bin"), "n")
+    per_bin = binned.groupBy("bin").agg(F.sum("n").alias("rows"))
     edge_rows = spark.createDataFrame(edges, "bin int, lower double, upper double")
-    return (edge_rows.join(counts, "bin", "left")
+    return (edge_rows.join(per_bin, "bin", "left")
             .select("bin", "lower", "upper",
                     F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))
 

@@ -90,22 +90,17 @@ def _interpolate(position: float, value_at) -> float:
     return a + (b - a) * (position - lo)
 
 
-def exact_quantiles(df: DataFrame, column: str, quantiles: Sequence[float]) -> list:
-    """Exact quantiles of a numeric column, linearly interpolated between the
-    sorted values at positions floor(q(n-1)) and ceil(q(n-1)); every entry
-    is None when the column has no value.
-
-    Values are first counted per distinct value (partially aggregated).  When
-    there are at most :data:`QUANTILE_DISTINCT_LIMIT` distinct values, that
-    small table is read whole.  Otherwise it is range-partitioned by value,
-    each partition's total is read (one number per partition), running sums
-    are taken inside each partition, and only the rows holding the wanted
-    positions are read -- no task or driver ever holds all distinct values.
-    """
-    spark = df.sparkSession
+def counts_per_value(df: DataFrame, column: str, label: str = "value-counts") -> DataFrame:
+    """``v, n``: each distinct non-null (non-NaN) value of a column as DOUBLE
+    with its number of rows; partially aggregated, stored once."""
     values = df.select(F.col(f"`{column}`").cast("double").alias("v"))
     values = values.where(F.col("v").isNotNull() & ~F.isnan("v"))
-    counts = materialize(values.groupBy("v").agg(F.count(F.lit(1)).alias("n")), "quantiles")
+    return materialize(values.groupBy("v").agg(F.count(F.lit(1)).alias("n")), label)
+
+
+def quantiles_from_counts(counts: DataFrame, quantiles: Sequence[float]) -> list:
+    """Exact quantiles from a ``v, n`` table (see :func:`exact_quantiles`)."""
+    spark = counts.sparkSession
     size = counts.agg(F.count(F.lit(1)).alias("distinct"), F.sum("n").alias("total")).first()
     total = size["total"] or 0
     if total == 0:
@@ -152,23 +147,41 @@ def exact_quantiles(df: DataFrame, column: str, quantiles: Sequence[float]) -> l
     return [_interpolate(p, found.__getitem__) for p in positions]
 
 
+def exact_quantiles(df: DataFrame, column: str, quantiles: Sequence[float]) -> list:
+    """Exact quantiles of a numeric column, linearly interpolated between the
+    sorted values at positions floor(q(n-1)) and ceil(q(n-1)); every entry
+    is None when the column has no value.
+
+    Values are first counted per distinct value (partially aggregated).  When
+    there are at most :data:`QUANTILE_DISTINCT_LIMIT` distinct values, that
+    small table is read whole.  Otherwise it is range-partitioned by value,
+    each partition's total is read (one number per partition), running sums
+    are taken inside each partition, and only the rows holding the wanted
+    positions are read -- no task or driver ever holds all distinct values.
+    """
+    return quantiles_from_counts(counts_per_value(df, column, "quantiles"), quantiles)
+
+
 def describe_numeric(df: DataFrame, column: str) -> DataFrame:
     """count, mean, std (sample), min, q25, q50, q75, max of one column.
 
-    Moments come from one aggregation; the quartiles are exact and linearly
-    interpolated (:func:`exact_quantiles`).
+    The input is read once, into per-value counts (:func:`counts_per_value`).
+    The moments come from that table in two passes (mean, then the sum of
+    squared deviations, which stays accurate for large means), and the
+    quartiles are exact and linearly interpolated.
     """
-    c = F.col(f"`{column}`")
-    q25, q50, q75 = exact_quantiles(df, column, (0.25, 0.5, 0.75))
-    stats = df.agg(F.count(c).alias("count"), F.avg(c).alias("mean"),
-                   F.stddev_samp(c).alias("std"), F.min(c).alias("min"), F.max(c).alias("max"))
-    return stats.select(
-        "count", "mean",
-        F.when(F.col("count") >= 2, F.col("std")).alias("std"),
-        F.col("min").cast("double").alias("min"),
-        F.lit(q25).cast("double").alias("q25"), F.lit(q50).cast("double").alias("q50"),
-        F.lit(q75).cast("double").alias("q75"),
-        F.col("max").cast("double").alias("max"))
+    counts = counts_per_value(df, column, "describe")
+    q25, q50, q75 = quantiles_from_counts(counts, (0.25, 0.5, 0.75))
+    first = counts.agg(F.sum("n").alias("count"), (F.sum(F.col("v") * F.col("n"))
+                                                   / F.sum("n")).alias("mean"),
+                       F.min("v").alias("min"), F.max("v").alias("max")).first()
+    n, mean = first["count"] or 0, first["mean"]
+    spread = counts.agg(F.sum(F.col("n") * (F.col("v") - F.lit(mean)) ** 2).alias("ss")).first()
+    std = math.sqrt(spread["ss"] / (n - 1)) if n >= 2 else None
+    return df.sparkSession.createDataFrame(
+        [(n, mean, std, first["min"], q25, q50, q75, first["max"])],
+        "count bigint, mean double, std double, min double, q25 double, q50 double, "
+        "q75 double, max double")
 
 
 def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
@@ -183,9 +196,7 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     The bin table has ``bins`` rows.
     """
     spark = df.sparkSession
-    values = df.select(F.col(f"`{column}`").cast("double").alias("v"))
-    values = values.where(F.col("v").isNotNull() & ~F.isnan("v"))
-    counts = materialize(values.groupBy("v").agg(F.count(F.lit(1)).alias("n")), "histogram")
+    counts = counts_per_value(df, column, "histogram")
     bounds = counts.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     schema = "bin int, lower double, upper double, rows bigint"

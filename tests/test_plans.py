@@ -39,7 +39,7 @@ def test_rating_scans_read_only_needed_columns(spark, data_root):
     plan = _plan(ratings_reports.rating_value_counts(spark, data_dir))
     assert "ReadSchema: struct<userId:bigint,movieId:bigint,rating:double>" in plan
     assert "PushedFilters: [IsNotNull(movieId), IsNotNull(rating)]" in plan
-    plan = _plan(ratings_reports.ratings_describe(spark, data_dir))
+    plan = _plan(ratings_reports.ratings_approx_quantiles(spark, data_dir))
     assert "ReadSchema: struct<rating:double>" in plan
 
 

@@ -185,3 +185,28 @@ def test_catalog_table_target(spark):
     assert read_target(spark, target).count() == 20
     load_table(df, target, mode="overwrite")
     assert read_target(spark, target).count() == 10
+
+
+def test_stopped_load_resumes_without_loss_or_repeats(spark):
+    import time
+    work = _scratch()
+    landing = os.path.join(work, "landing")
+    expected = 0
+    for part in range(4):
+        rows = [(part, 10 + i, 0.5 * (1 + i % 10), 1000 * part + i) for i in range(25)]
+        rows.append(rows[0])  # a repeated row must land twice
+        _write_ratings(spark, landing, f"part{part}", rows)
+        expected += len(rows)
+    table, ckpt = os.path.join(work, "ratings"), os.path.join(work, "ckpt")
+    first = start_ratings_load(rating_file_stream(spark, landing + "/*", max_files_per_trigger=1),
+                               table, ckpt, available_now=False, processing_time="0 seconds")
+    deadline = time.monotonic() + 120
+    while time.monotonic() < deadline and not any(
+            p.get("numInputRows", 0) > 0 for p in first.recentProgress):
+        time.sleep(0.2)
+    first.stop()
+    start_ratings_load(rating_file_stream(spark, landing + "/*", max_files_per_trigger=1),
+                       table, ckpt).awaitTermination()
+    loaded = spark.read.parquet(table)
+    assert loaded.count() == expected
+    assert loaded.distinct().count() == expected - 4

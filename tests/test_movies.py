@@ -160,3 +160,25 @@ def test_movies_table_shape_and_credits(spark, sf001):
     with_counts = mr.movies_with_ratings(spark, sf001)
     assert with_counts.count() == films.count()
     assert with_counts.columns[:31] == MOVIES_COLUMNS
+
+
+def test_extra_pair_reports(spark, data_dir):
+    kept = [(p, k, o, w, m) for p, k, o, w, m in _pairs(data_dir) if not _conflict(w, m)]
+    missing = Counter((p, k, int(m["id"])) for p, k, o, w, m in kept if w["release_date"] is None)
+    got = Counter((r.pos, r.imdb_id, r.kaggle_id)
+                  for r in mr.missing_wiki_release_dates(spark, data_dir).collect())
+    assert got == missing
+    videos = Counter(m["video"] == "True" for _, _, _, _, m in kept)
+    got = Counter({r.video: r.pairs for r in mr.movies_video_counts(spark, data_dir).collect()})
+    assert got == videos
+    companies = Counter()
+    for p, k, o, w, m in kept:
+        v = brute.first_present(o, ["Productioncompany ", "Productioncompanies ",
+                                    "Production company(s)"])
+        wiki_value = None if v is None else tuple([v] if isinstance(v, str) else v)
+        companies[(p, wiki_value, m["production_companies"])] += 1
+    got = Counter((r.pos, tuple(r.production_companies_wiki)
+                   if r.production_companies_wiki is not None else None,
+                   r.production_companies_kaggle)
+                  for r in mr.production_company_comparison(spark, data_dir).collect())
+    assert got == companies

@@ -82,10 +82,12 @@ def exact_copies(docs: DataFrame, carry: Sequence[Column] = (),
     """
     texts = docs.select(normalised(quoted("text")).alias("normal"))
     names, seed = block_names(texts, block_bytes)
-    keys = F.transform(blocks(normalised(quoted("text")), block_bytes),
-                       lambda b: block_key(b, seed))
-    heads = materialize(docs.select(quoted("doc_id").alias("doc_id"), *carry, keys.alias("keys"))
-                        .withColumn("row", F.monotonically_increasing_id()), "text-keys")
+    # The normalised text is a column of its own, or every block would make it anew.
+    keys = F.transform(blocks(F.col("normal"), block_bytes), lambda b: block_key(b, seed))
+    heads = materialize(
+        docs.select(quoted("doc_id").alias("doc_id"), *carry, normalised(quoted("text")).alias("normal"))
+        .withColumn("keys", keys).drop("normal")
+        .withColumn("row", F.monotonically_increasing_id()), "text-keys")
 
     names = names.select("key", "name")
     parts = (heads.select("row", F.size("keys").alias("blocks"), F.posexplode("keys").alias("pos", "key"))

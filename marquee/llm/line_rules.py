@@ -7,13 +7,17 @@ rejected.  Good articles thus lose their menus, and pages of menus go.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.rows import BLANK_CHARS, packed, quoted, unpacked, words
 
 #: Words that separate the entries of a menu.
-SEPARATORS = r"(?:^|\s)[|>»›•·/]+(?=\s|$)"
+SEPARATING = "|>»›•·/"
+SEPARATORS = rf"(?:^|\s)[{SEPARATING}]+(?=\s|$)"
 #: Marks that prose rarely holds.
 SYMBOLS = r"[#*$%&|<>]"
 #: Phrases of page furniture; a short line with one of them goes.
@@ -25,15 +29,19 @@ BOILERPLATE_WORDS = 20
 
 def failing_rule(line: Column) -> Column:
     """The name of the first rule that ``line`` breaks, or null."""
-    n_words = F.size(words(line))
-    share = lambda pattern, most: F.regexp_count(line, F.lit(pattern)) > most * n_words
-    tokens = words(line)
-    return (F.when(n_words == 0, F.lit(None))
-            .when((n_words >= 3) & share(SEPARATORS, 0.25), "navigation")
-            .when(share(SYMBOLS, 0.5), "symbols")
-            .when((n_words >= 5) & share(r"[!?]{2,}", 0.3), "punctuation")
-            .when((n_words >= 10) & (F.size(F.array_distinct(tokens)) < 0.25 * n_words), "repetition")
-            .when((n_words <= BOILERPLATE_WORDS) & line.rlike(BOILERPLATE), "boilerplate"))
+    def rule(tokens: Column) -> Column:
+        n_words = F.size(tokens)
+        share = lambda pattern, most: F.regexp_count(line, F.lit(pattern)) > most * n_words
+        # Plain searches spare most lines the patterns.
+        holds = lambda *marks: reduce(or_, [F.contains(line, F.lit(m)) for m in marks])
+        return (F.when(n_words == 0, F.lit(None))
+                .when((n_words >= 3) & holds(*SEPARATING) & share(SEPARATORS, 0.25), "navigation")
+                .when(share(SYMBOLS, 0.5), "symbols")
+                .when((n_words >= 5) & holds("!!", "??", "!?") & share(r"[!?]{2,}", 0.3), "punctuation")
+                .when((n_words >= 10) & (F.size(F.array_distinct(tokens)) < 0.25 * n_words), "repetition")
+                .when((n_words <= BOILERPLATE_WORDS) & line.rlike(BOILERPLATE), "boilerplate"))
+    # The words are split once for all rules.
+    return F.transform(F.array(words(line)), rule)[0]
 
 
 def clean_lines(docs: DataFrame, least_share: float = 0.5) -> DataFrame:
@@ -67,24 +75,28 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     that an earlier line equals) and ``n_repeat_words`` (words in three-word
     windows that occur twice or more).  A null text counts as empty."""
     value = F.coalesce(quoted(text), F.lit(""))
+    # Windows are sorted as hashes whose low bits hold their places, so equal
+    # windows stand together and each still says where it is.
+    bits = F.ceil(F.log2(F.greatest(F.size("tokens"), F.lit(2))))
+    low = F.coalesce((F.pow(F.lit(2.0), bits) - 1).cast("long"), F.lit(0).cast("long"))
+    window = lambda i: F.xxhash64(F.get("tokens", i), F.get("tokens", i + 1), F.get("tokens", i + 2))
     windows = F.when(F.size("tokens") >= 3, F.sort_array(F.transform(
         F.sequence(F.lit(0), F.greatest(F.size("tokens") - 3, F.lit(0))),
-        lambda i: F.struct(F.xxhash64(F.get("tokens", i), F.get("tokens", i + 1),
-                                      F.get("tokens", i + 2)).alias("hash"), i.alias("at"))))
-    ).otherwise(F.array().cast("array<struct<hash:bigint,at:int>>"))
-    same = lambda i, j: F.get("windows", i).getField("hash") == F.get("windows", j).getField("hash")
-    repeated = F.filter("windows", lambda w, i: F.coalesce(
-        ((i > 0) & same(F.greatest(i - 1, F.lit(0)), i)) | same(i, i + 1), F.lit(False)))
+        lambda i: window(i).bitwiseAND(F.bitwise_not("low")).bitwiseOR(i.cast("long"))))
+    ).otherwise(F.array().cast("array<bigint>"))
+    equal = lambda w, i: F.coalesce(
+        w.bitwiseXOR(F.get("windows", i)).between(F.lit(0).cast("long"), F.col("low")), F.lit(False))
+    repeated = F.filter("windows", lambda w, i: equal(w, i + 1) | equal(w, i - 1))
     covered = F.aggregate(
-        F.sort_array(F.transform("repeated", lambda w: w["at"])),
-        F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
+        F.sort_array(F.transform("repeated", lambda w: w.bitwiseAND(F.col("low")))),
+        F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
         lambda a, at: F.struct((a.n + at + 3 - F.greatest(a.end, at)).alias("n"), (at + 3).alias("end")),
         lambda a: a.n)
     lines = F.filter(F.split(value, "\n", -1), lambda x: F.btrim(x, F.lit(BLANK_CHARS)) != "")
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return (docs.select(packed(docs).alias("doc"), words(value).alias("tokens"), lines.alias("lines"),
                         F.regexp_count(value, F.lit(SYMBOLS)).cast("long").alias("n_symbols"))
-            .withColumn("windows", windows).withColumn("repeated", repeated)
+            .withColumn("low", low).withColumn("windows", windows).withColumn("repeated", repeated)
             .withColumn("n_words", F.size("tokens").cast("long"))
             .withColumn("word_chars", F.char_length(F.array_join("tokens", "")).cast("long"))
             .withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"))

@@ -16,6 +16,7 @@ import os
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Mapping
+from struct import pack as pack_numbers
 
 import numpy as np
 import pyarrow as pa
@@ -29,29 +30,39 @@ from marquee.session import materialize
 RANKED_ROWS = 100_000
 
 
+def little_endian(ids: list[int]) -> bytes:
+    return pack_numbers(f"<{len(ids)}I", *ids)
+
+
 class WordIds(dict):
     """Token ids of words, as little-endian 32-bit numbers.
 
     The tokenizer must treat words between blanks apart, as those that drop
     blanks do.  Punctuation after a word is looked up on its own, so fewer
-    different strings are encoded.
+    different strings are encoded.  When ``LIMIT`` words are held, they become
+    the old ones; words that come up again move over, and rare ones are lost.
     """
 
-    LIMIT = 400_000
+    LIMIT = 300_000
     MARKS = b".,!?*#$%&;:"
 
     def __init__(self, tokenizer: str) -> None:
         from tokenizers import Tokenizer
         self.encode = Tokenizer.from_str(tokenizer).encode
+        self.old: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
+        if word in self.old:
+            self[word] = ids = self.old[word]
+            return ids
         if len(self) >= self.LIMIT:
+            self.old = dict(self)
             self.clear()
         bare = word.rstrip(self.MARKS)
         if len(bare) < len(word) and bare.decode()[-1:].isalnum():
             ids = self[bare] + self[word[len(bare):]]
         else:
-            ids = np.array(self.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            ids = little_endian(self.encode(word.decode(), add_special_tokens=False).ids)
         self[word] = ids
         return ids
 
@@ -70,7 +81,7 @@ def token_ids(text: Column, tokenizer_file: str, lower_case: bool, end_id: int)
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = sent(file.read())
-    end = np.array([end_id], "<u4").tobytes()
+    end = little_endian([end_id])
 
     def encoded(texts: pa.Array) -> pa.Array:
         key = hash(tokenizer.value)

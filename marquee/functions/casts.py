@@ -11,6 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Decimal text: digits with an optional sign, point and exponent.
+DECIMAL = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
+
+
 def _fail(column_name: str, what: str, value: Column) -> Column:
     return F.raise_error(F.concat(F.lit(f"{column_name}: {what}: "),
                                   F.coalesce(value.cast("string"), F.lit("NULL"))))
@@ -21,14 +25,13 @@ def strict_cast(value: Column, spark_type: str, column_name: str,
     """Convert text to ``spark_type``; fail on text that does not convert.
 
     Null stays null unless ``required``, in which case a null fails too.
-    NaN produced by a float conversion is treated as missing (null).
+    Numbers must be decimal text, so ``NaN``, ``Infinity``, ``5f`` and
+    ``0x1p3`` fail.
     """
     converted = value.try_cast(spark_type)
+    bad = value.isNotNull() & converted.isNull()
     if spark_type in ("double", "float"):
-        converted = F.when(~F.isnan(converted), converted)
-        bad = value.isNotNull() & value.try_cast(spark_type).isNull()
-    else:
-        bad = value.isNotNull() & converted.isNull()
+        bad = bad | ~value.rlike(DECIMAL)
     result = F.when(bad, _fail(column_name, f"not a valid {spark_type}", value))
     if required:
         result = result.when(value.isNull(), _fail(column_name, "missing value", value))
@@ -37,11 +40,12 @@ def strict_cast(value: Column, spark_type: str, column_name: str,
 
 def strict_integral_number(value: Column, column_name: str) -> Column:
     """BIGINT from integer-valued decimal text such as '12.0'; fails on text
-    that is not a number or has a fraction."""
-    as_double = value.try_cast("double")
-    bad = value.isNotNull() & (as_double.isNull() | (as_double != F.floor(as_double)))
+    that is not a number or has a fraction.  Large counts stay exact."""
+    number = F.when(value.rlike(DECIMAL), value.try_cast("decimal(38,18)"))
+    whole = number.try_cast("bigint")
+    bad = value.isNotNull() & (whole.isNull() | (number != whole))
     return (F.when(bad, _fail(column_name, "not an integer-valued number", value))
-            .otherwise(as_double.cast("bigint")))
+            .otherwise(whole))
 
 
 def strict_date(value: Column, column_name: str, fmt: str = "yyyy-MM-dd") -> Column:

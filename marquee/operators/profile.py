@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.session import materialize
@@ -77,9 +77,6 @@ def constant_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
             .where(F.col("column").isNotNull()))
 
 
-#: Distinct values up to which exact quantiles read the (value, count) table
-#: whole; above it they are located without gathering it.
-QUANTILE_DISTINCT_LIMIT = 100_000
 #: Distinct values per range partition when locating quantiles at scale.
 QUANTILE_VALUES_PER_PARTITION = 1_000_000
 
@@ -100,7 +97,6 @@ def counts_per_value(df: DataFrame, column: str, label: str = "value-counts") ->
 
 def quantiles_from_counts(counts: DataFrame, quantiles: Sequence[float]) -> list:
     """Exact quantiles from a ``v, n`` table (see :func:`exact_quantiles`)."""
-    spark = counts.sparkSession
     size = counts.agg(F.count(F.lit(1)).alias("distinct"), F.sum("n").alias("total")).first()
     total = size["total"] or 0
     if total == 0:
@@ -108,42 +104,28 @@ def quantiles_from_counts(counts: DataFrame, quantiles: Sequence[float]) -> list
     positions = [q * (total - 1) for q in quantiles]
     wanted = sorted({k for p in positions for k in (math.floor(p), math.ceil(p))})
 
-    if size["distinct"] <= QUANTILE_DISTINCT_LIMIT:
-        rows = sorted((r["v"], r["n"]) for r in counts.collect())
-        ends, running = [], 0
-        for v, n in rows:
-            running += n
-            ends.append((running, v))
-        found = {}
-        i = 0
+    parts = math.ceil(size["distinct"] / QUANTILE_VALUES_PER_PARTITION)
+    ranged = materialize(counts.repartitionByRange(parts, "v")
+                         .withColumn("part", F.spark_partition_id()), "quantiles")
+    totals = sorted((r["part"], r["n"]) for r in
+                    ranged.groupBy("part").agg(F.sum("n").alias("n")).collect())
+    offsets, running = {}, 0
+    for part, n in totals:
+        offsets[part], running = running, running + n
+    offset = F.create_map(*[x for part, o in offsets.items()
+                            for x in (F.lit(part), F.lit(o))])
+    within = Window.partitionBy("part").orderBy("v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    spans = ranged.withColumn("end", F.sum("n").over(within) + offset[F.col("part")])
+    spans = spans.withColumn("start", F.col("end") - F.col("n"))
+    hit = F.lit(False)
+    for k in wanted:
+        hit = hit | ((F.col("start") <= k) & (F.lit(k) < F.col("end")))
+    found = {}
+    for r in spans.where(hit).collect():
         for k in wanted:
-            while ends[i][0] <= k:
-                i += 1
-            found[k] = ends[i][1]
-    else:
-        parts = max(spark.sparkContext.defaultParallelism,
-                    math.ceil(size["distinct"] / QUANTILE_VALUES_PER_PARTITION))
-        ranged = materialize(counts.repartitionByRange(parts, "v")
-                             .withColumn("part", F.spark_partition_id()), "quantiles")
-        totals = sorted((r["part"], r["n"]) for r in
-                        ranged.groupBy("part").agg(F.sum("n").alias("n")).collect())
-        offsets, running = {}, 0
-        for part, n in totals:
-            offsets[part], running = running, running + n
-        offset = F.create_map(*[x for part, o in offsets.items()
-                                for x in (F.lit(part), F.lit(o))])
-        within = Window.partitionBy("part").orderBy("v").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        spans = ranged.withColumn("end", F.sum("n").over(within) + offset[F.col("part")])
-        spans = spans.withColumn("start", F.col("end") - F.col("n"))
-        hit = F.lit(False)
-        for k in wanted:
-            hit = hit | ((F.col("start") <= k) & (F.lit(k) < F.col("end")))
-        found = {}
-        for r in spans.where(hit).collect():
-            for k in wanted:
-                if r["start"] <= k < r["end"]:
-                    found[k] = r["v"]
+            if r["start"] <= k < r["end"]:
+                found[k] = r["v"]
     return [_interpolate(p, found.__getitem__) for p in positions]
 
 
@@ -152,12 +134,11 @@ def exact_quantiles(df: DataFrame, column: str, quantiles: Sequence[float]) -> l
     sorted values at positions floor(q(n-1)) and ceil(q(n-1)); every entry
     is None when the column has no value.
 
-    Values are first counted per distinct value (partially aggregated).  When
-    there are at most :data:`QUANTILE_DISTINCT_LIMIT` distinct values, that
-    small table is read whole.  Otherwise it is range-partitioned by value,
-    each partition's total is read (one number per partition), running sums
-    are taken inside each partition, and only the rows holding the wanted
-    positions are read -- no task or driver ever holds all distinct values.
+    Values are first counted per distinct value (partially aggregated).  That
+    table is range-partitioned by value, each partition's total is read (one
+    number per partition), running sums are taken inside each partition, and
+    only the rows holding the wanted positions are read, so no task or driver
+    ever holds all distinct values.
     """
     return quantiles_from_counts(counts_per_value(df, column, "quantiles"), quantiles)
 
@@ -252,11 +233,6 @@ def pattern_coverage(df: DataFrame, flags: dict[str, Column],
                   F.count_if(rest).alias(rest_name))
 
 
-def empty_like(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty report with the given schema."""
-    return spark.createDataFrame([], schema)
-
-
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per column: ``column`` and ``nulls`` (rows holding null),
     from a single aggregation."""

@@ -29,19 +29,10 @@ def rating_column_name(value: float, prefix: str = "rating_") -> str:
     return prefix + repr(float(value)).replace(".", "_").replace("-", "minus_")
 
 
-#: Most distinct rating values a pivot accepts; each becomes a column.
-MAX_RATING_VALUES = 1000
-
-
 def distinct_rating_values(counts: DataFrame, rating: str = "rating") -> list[float]:
     """The distinct rating values, ascending, read from the already
-    aggregated counts.  They become the pivot's columns, so more than
-    :data:`MAX_RATING_VALUES` of them (a corrupt rating column) fails with a
-    clear error instead of building an unbounded schema."""
-    rows = counts.select(rating).distinct().limit(MAX_RATING_VALUES + 1).collect()
-    if len(rows) > MAX_RATING_VALUES:
-        raise ValueError(f"more than {MAX_RATING_VALUES} distinct values in '{rating}'; "
-                         "pass the rating scale explicitly")
+    aggregated counts.  They become the pivot's columns."""
+    rows = counts.select(rating).distinct().collect()
     return sorted(float(r[rating]) for r in rows)
 
 

@@ -8,7 +8,6 @@ operator here is a narrow projection or a partially aggregated count.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,10 +76,3 @@ def crosstab_years(df: DataFrame, a: Column, b: Column, a_name: str, b_name: str
     return (df.where(a.isNotNull() & b.isNotNull())
             .select(F.year(a).alias(a_name), F.year(b).alias(b_name))
             .groupBy(a_name, b_name).agg(F.count(F.lit(1)).alias(count_name)))
-
-
-def select_renamed(df: DataFrame, columns: Sequence[str],
-                   renames: dict[str, str] | None = None) -> DataFrame:
-    """Project ``columns`` in order, then rename by ``renames``."""
-    out = df.select(*[F.col(f"`{c}`") for c in columns])
-    return out.withColumnsRenamed(renames or {})

@@ -32,11 +32,10 @@ def slice_rows(df: DataFrame, start: int, stop: int, order: str = "pos") -> Data
 def sample_rows(df: DataFrame, n: int = 5, seed: int = 42) -> DataFrame:
     """Exactly ``n`` rows drawn without replacement (all rows when fewer).
 
-    Each row gets a pseudo-random key from its content and position in its
-    input split, hashed with ``seed``; the ``n`` smallest keys win.  The same
-    seed on the same input gives the same rows.
+    Each row gets a pseudo-random key from its content, hashed with ``seed``;
+    the ``n`` smallest keys win.  The same seed on the same rows gives the same
+    sample, however the input is split.  Repeated rows share a key.
     """
-    key = F.xxhash64(F.lit(seed), F.monotonically_increasing_id(),
-                     *[F.col(f"`{c}`") for c in df.columns])
+    key = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in df.columns])
     return (df.withColumn("__sample_key", key)
             .orderBy("__sample_key").limit(n).drop("__sample_key"))

@@ -17,7 +17,7 @@ from marquee.functions.casts import epoch_to_timestamp
 from marquee.operators.ratings import attach_rating_counts
 from marquee.plans.movies import movies_table, rating_counts
 from marquee.session import materialize
-from marquee.sinks.tables import LoadReport, TableTarget, load_table, read_target
+from marquee.sinks.tables import LoadReport, TableTarget, load_table, read_target, target_exists
 
 TABLE_NAMES = ("movies", "ratings", "movies_with_ratings")
 
@@ -38,6 +38,10 @@ def run_etl(wiki_records: DataFrame, metadata: DataFrame, ratings: DataFrame,
     then built from the stored film table and the stored counts.
     """
     spark = wiki_records.sparkSession
+    if mode in ("error", "errorifexists"):
+        present = [name for name in TABLE_NAMES if target_exists(spark, targets[name])]
+        if present:
+            raise FileExistsError(f"already loaded, nothing was written: {', '.join(present)}")
     movies = movies_table(wiki_records, metadata)
     with ThreadPoolExecutor(max_workers=3) as pool:
         movies_load = pool.submit(load_table, movies, targets["movies"], mode)

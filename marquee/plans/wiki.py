@@ -122,28 +122,16 @@ def box_office_text(fields: F.Column) -> F.Column:
     return collapse_money_range(flatten_cell(fields[BOX_OFFICE_KEY]))
 
 
+def collapsed_budget_text(fields: F.Column) -> F.Column:
+    """Budget text, flattened and with ranges collapsed, footnote marks left in."""
+    return collapse_money_range(flatten_cell(fields[BUDGET_KEY]))
+
+
 def budget_text(fields: F.Column) -> F.Column:
     """Budget text, flattened, ranges collapsed, footnote marks removed."""
     return clean_budget_text(flatten_cell(fields[BUDGET_KEY]))
 
 
-def typed_columns(fields: F.Column) -> dict[str, F.Column]:
-    """The typed film columns of one parsed record, as single expressions.
-
-    Convenient for ad-hoc use; :func:`with_typed_columns` computes the same
-    values in stages, which keeps the expression trees small.
-    """
-    return {
-        "title": json_string(fields["title"]),
-        "url": json_string(fields["url"]),
-        "imdb_link": json_string(fields[LINK_KEY]),
-        "box_office": parse_money(box_office_text(fields)),
-        "budget": parse_money(budget_text(fields)),
-        "release_date": parse_release_date(release_date_text(fields)),
-        "running_time": parse_running_time(running_time_text(fields)),
-    }
-
-
 TYPED_COLUMNS = ["title", "url", "imdb_link", "box_office", "budget", "release_date",
                  "running_time"]
 
@@ -186,12 +174,6 @@ def with_typed_columns(df: DataFrame, fields: str = FIELDS) -> DataFrame:
                        "_box_text", "_budget_text", "_release_text", "_running_text")
 
 
-def deduplicated_films(records: DataFrame) -> DataFrame:
-    """``pos, imdb_id, record, fields`` of the first film record per id."""
-    films = with_imdb_id(film_records(parsed_records(records)))
-    return keep_first_by_key(films, "imdb_id", "pos")
-
-
 def wiki_typed_films(records: DataFrame) -> DataFrame:
     """One typed row per deduplicated film: ``pos, imdb_id, title, url,
     imdb_link, box_office, budget, release_date, running_time``."""

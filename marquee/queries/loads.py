@@ -19,7 +19,8 @@ from marquee.sources.catalog import FILM_RATINGS
 from marquee.streaming.ratings_stream import (rating_file_stream, start_rating_counts,
                                               start_ratings_load)
 
-_RATINGS_FILES = FILM_RATINGS + "*.parquet"
+# Matches the table whether it is one file or a folder of part files.
+_RATINGS_SOURCE = FILM_RATINGS + ".parquet*"
 
 
 def _load_ratings(spark: SparkSession, data_dir: str) -> tuple[TableTarget, LoadReport]:
@@ -62,9 +63,14 @@ def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     with ``overwrite`` so the tables are replaced, not doubled; returns the
     second run's report rows (their counts equal the first run's)."""
     targets = parquet_targets(new_work_dir(spark, "catalog"))
-    sources = (wiki(spark, data_dir), metadata(spark, data_dir), ratings(spark, data_dir))
-    etl(*sources, targets)
-    reports = etl(*sources, targets, mode="overwrite")
+
+    def load(mode: str) -> list[LoadReport]:
+        # Read anew each time, so that files added since the last load count.
+        return etl(wiki(spark, data_dir), metadata(spark, data_dir), ratings(spark, data_dir),
+                   targets, mode=mode)
+
+    load("errorifexists")
+    reports = load("overwrite")
     return report_frame(spark, reports)
 
 
@@ -72,7 +78,7 @@ def ratings_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rating files of ``data_dir`` as a stream into a new ratings
     table and return the table's rows."""
     work = new_work_dir(spark, "ratings-stream")
-    stream = rating_file_stream(spark, data_dir, file_glob=_RATINGS_FILES)
+    stream = rating_file_stream(spark, f"{data_dir}/{_RATINGS_SOURCE}")
     query = start_ratings_load(stream, work + "/ratings", work + "/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(work + "/ratings")
@@ -85,7 +91,7 @@ def stream_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-(film, rating) counts over the rating files of
     ``data_dir`` read as a stream; returns the count table."""
     work = new_work_dir(spark, "rating-counts")
-    stream = rating_file_stream(spark, data_dir, file_glob=_RATINGS_FILES)
+    stream = rating_file_stream(spark, f"{data_dir}/{_RATINGS_SOURCE}")
     query = start_rating_counts(stream, work + "/counts", work + "/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(work + "/counts")

@@ -51,6 +51,38 @@ def box_office_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.where(~flags["word_form"] & ~flags["group_form"])
 
 
+def _budget_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``pos`` and each budget text before and after its footnote marks go."""
+    fields = F.col(FIELDS)
+    texts = parse_records(wiki(spark, data_dir)).select(
+        "pos", wiki_plan.collapsed_budget_text(fields).alias("text_before"),
+        wiki_plan.budget_text(fields).alias("text_after"))
+    return texts.where(F.col("text_before").isNotNull())
+
+
+def budget_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many budget texts hold each money form, and neither, before and after
+    footnote marks are removed: what the clean-up gains."""
+    texts = _budget_texts(spark, data_dir)
+    before, after = [
+        pattern_coverage(texts, _money_flags(F.col(f"text_{stage}"))).select(F.lit(stage).alias("stage"), "*")
+        for stage in ("before", "after")]
+    return before.unionByName(after)
+
+
+def budget_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget texts that hold neither money form before footnote marks are
+    removed, after it, or both."""
+    def unmatched(text: str) -> F.Column:
+        flags = _money_flags(F.col(text))
+        return ~flags["word_form"] & ~flags["group_form"]
+
+    return (_budget_texts(spark, data_dir)
+            .withColumn("unmatched_before", unmatched("text_before"))
+            .withColumn("unmatched_after", unmatched("text_after"))
+            .where("unmatched_before or unmatched_after"))
+
+
 def running_time_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many running-time texts are 'N minutes', start like 'N m', or
     neither (not loose)."""

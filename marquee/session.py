@@ -40,21 +40,33 @@ def build_session(app_name: str = "marquee", master: str | None = None,
     return builder.getOrCreate()
 
 
+def default_checkpoint_root(master: str, home: str, warehouse: str) -> str:
+    """The checkpoint folder where none is set: ``home`` is the user's folder on
+    the default file system."""
+    if not home.startswith("file:"):
+        return home.rstrip("/") + "/_marquee_checkpoints"
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return warehouse.rstrip("/") + "/_marquee_checkpoints"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  When
-    neither is set, a folder under the session's warehouse directory is
-    registered as the checkpoint folder, so later ``checkpoint()`` calls and
-    streaming checkpoints share it.
+    neither is set, a folder on the session's default file system is registered
+    as the checkpoint folder.  If that is a local disk, only a local session can
+    use it (under its warehouse folder); on a cluster this is an error, since
+    executors would not see each other's files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     if not root:
         root = sc.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_marquee_checkpoints"
+        root = default_checkpoint_root(
+            sc.master, sc._jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration())
+            .getHomeDirectory().toString(), spark.conf.get("spark.sql.warehouse.dir"))
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

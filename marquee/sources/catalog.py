@@ -50,11 +50,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read any Parquet table of a data folder by name."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def read_wiki_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw infobox records: ``pos, record``."""
     return spark.read.schema(WIKI_SCHEMA).parquet(table_path(data_dir, WIKI_RECORDS))

@@ -31,7 +31,8 @@ def rating_file_stream(spark: SparkSession, source_dir: str, file_glob: str | No
     """New rating files in ``source_dir`` as a stream (declared schema)."""
     reader = spark.readStream.schema(RATINGS_SCHEMA).format(file_format)
     if file_format == "csv":
-        reader = reader.option("header", True)
+        reader = (reader.option("header", True).option("enforceSchema", False)
+                  .option("mode", "FAILFAST"))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

@@ -70,19 +70,17 @@ def budget_clean(text: str) -> str:
     return re.sub(CITE, "", collapse(text))
 
 
+SCALES = {"m": 10 ** 6, "b": 10 ** 9}
+
+
 def parse_money(text: str):
-    m = re.search(f"({WORD}|{GROUP})", text, flags=re.IGNORECASE)
-    if not m:
-        return None
-    s = m.group(1)
-    if re.match(r"\$\s*[0-9]+\.?[0-9]*\s*milli?on", s, flags=re.IGNORECASE):
-        return float(re.sub(r"\$|\s|[a-zA-Z]", "", s)) * 10 ** 6
-    if re.match(r"\$\s*[0-9]+\.?[0-9]*\s*billi?on", s, flags=re.IGNORECASE):
-        return float(re.sub(r"\$|\s|[a-zA-Z]", "", s)) * 10 ** 9
-    try:
-        return float(re.sub(r"\$|,", "", s))
-    except ValueError:
+    """The first amount: a number, times a million or billion if that follows."""
+    found = re.search(f"{WORD}|{GROUP}", text, flags=re.IGNORECASE)
+    if found is None:
         return None
+    amount, scale = re.fullmatch(r"\$\s*([0-9.,]+)\s*([a-z]?).*", found[0].lower()).groups()
+    digits = amount.replace(",", "")
+    return None if digits.count(".") > 1 else float(digits) * SCALES.get(scale, 1)
 
 
 def parse_date(text: str):

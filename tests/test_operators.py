@@ -199,7 +199,7 @@ def test_records_to_table(spark):
     assert rows[0].directed_by is None and rows[2].Director.toJson() == '"D"'
 
 
-def test_exact_quantiles_both_paths(spark, monkeypatch):
+def test_exact_quantiles_over_one_and_many_partitions(spark, monkeypatch):
     from marquee.operators import profile
     values = [random.Random(3).randint(0, 400) / 4 for _ in range(500)] + [None]
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(4)
@@ -212,7 +212,6 @@ def test_exact_quantiles_both_paths(spark, monkeypatch):
 
     qs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
     small = profile.exact_quantiles(df, "x", qs)
-    monkeypatch.setattr(profile, "QUANTILE_DISTINCT_LIMIT", 10)
     monkeypatch.setattr(profile, "QUANTILE_VALUES_PER_PARTITION", 50)
     large = profile.exact_quantiles(df, "x", qs)
     for q, a, b in zip(qs, small, large):

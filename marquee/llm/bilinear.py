@@ -109,13 +109,14 @@ class Bilinear:
 
 
 class Trainer:
-    """Noise-contrastive steps with a pace for each parameter."""
+    """Noise-contrastive steps with a pace for each parameter, which run in the
+    precision of the model."""
 
     def __init__(self, model: Bilinear, shares: np.ndarray, seed: int) -> None:
         self.model, self.shares = model, shares
         self.random = np.random.default_rng(seed)
-        self.seen = [np.full(p.shape, 1e-3) for p in model.parts()]
-        self.noise_score = np.log(NOISE_RATE * shares)
+        self.seen = [np.full_like(p, 1e-3) for p in model.parts()]
+        self.noise_score = np.log(NOISE_RATE * shares).astype(model.bias.dtype)
         self.steps = np.cumsum(shares)
 
     def step(self, two: np.ndarray, one: np.ndarray, word: np.ndarray) -> None:
@@ -209,7 +210,7 @@ def _trained(texts: DataFrame, net: Bilinear, shares: np.ndarray, named: list[by
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net, shares, named = start.value
-        own = net.filled(net.flat().copy())
+        own = net.filled(net.flat().astype(np.float32))
         trainer = Trainer(own, shares, seed=5)
         vocabulary = Vocabulary(zip(named, range(len(named))))
         waiting, size, learnt = [], 0, 0
@@ -227,7 +228,7 @@ def _trained(texts: DataFrame, net: Bilinear, shares: np.ndarray, named: list[by
             trainer.step(*np.concatenate(waiting, axis=1))
             learnt += size
         if learnt:
-            values = own.flat()
+            values = own.flat().astype(float)
             yield pa.record_batch({"at": np.arange(len(values)), "value": values,
                                    "weight": np.full(len(values), float(learnt))})
 

@@ -16,6 +16,7 @@ import os
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Mapping
+from itertools import compress
 from struct import pack as pack_numbers
 
 import numpy as np
@@ -34,13 +35,14 @@ def little_endian(ids: list[int]) -> bytes:
     return pack_numbers(f"<{len(ids)}I", *ids)
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids of words, as little-endian 32-bit numbers.
 
     The tokenizer must treat words between blanks apart, as those that drop
-    blanks do.  Punctuation after a word is looked up on its own, so fewer
-    different strings are encoded.  When ``LIMIT`` words are held, they become
-    the old ones; words that come up again move over, and rare ones are lost.
+    blanks do.  A text's new words are encoded in one call, and punctuation after
+    a word is looked up on its own, so fewer different strings are encoded.  When
+    ``LIMIT`` words are held, they become the old ones; words that come up again
+    move over, and rare ones are lost.
     """
 
     LIMIT = 300_000
@@ -49,25 +51,48 @@ class WordIds(dict):
     def __init__(self, tokenizer: str) -> None:
         from tokenizers import Tokenizer
         self.encode = Tokenizer.from_str(tokenizer).encode
+        self.known: dict[bytes, bytes] = {}
         self.old: dict[bytes, bytes] = {}
 
-    def __missing__(self, word: bytes) -> bytes:
-        if word in self.old:
-            self[word] = ids = self.old[word]
-            return ids
-        if len(self) >= self.LIMIT:
-            self.old = dict(self)
-            self.clear()
-        bare = word.rstrip(self.MARKS)
-        if len(bare) < len(word) and bare.decode()[-1:].isalnum():
-            ids = self[bare] + self[word[len(bare):]]
-        else:
-            ids = little_endian(self.encode(word.decode(), add_special_tokens=False).ids)
-        self[word] = ids
-        return ids
-
     def of(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        if len(self.known) >= self.LIMIT:
+            self.old, self.known = self.known, {}
+        words = text.split()
+        if new := set(words).difference(self.known):
+            self.learn(new)
+        return b"".join(map(self.known.__getitem__, words))
+
+    def learn(self, words: set[bytes]) -> None:
+        marked, parts = {}, set()
+        for word in words:
+            if word in self.old:
+                self.known[word] = self.old[word]
+                continue
+            bare = word.rstrip(self.MARKS)
+            if len(bare) < len(word) and (bare[-1:].isalnum() or bare.decode()[-1:].isalnum()):
+                marked[word] = bare, word[len(bare):]
+                parts.update(marked[word])
+            else:
+                parts.add(word)
+        self.encode_words(list(parts.difference(self.known)))
+        for word, (bare, marks) in marked.items():
+            self.known[word] = self.known[bare] + self.known[marks]
+
+    def encode_words(self, words: list[bytes]) -> None:
+        """Encode words of letters together, as long as the tokenizer leaves each
+        of them whole, and others one by one."""
+        texts = b" ".join(words).decode().split(" ") if words else []
+        letters = [text.isalpha() for text in texts]
+        found = self.encode(" ".join(compress(texts, letters)), add_special_tokens=False)
+        starts = np.flatnonzero(np.diff(found.word_ids, prepend=-1)) * 4 if found.ids else np.zeros(0, int)
+        together = len(starts) == sum(letters)
+        if together:
+            ids, starts = little_endian(found.ids), starts.tolist()
+            pieces = map(ids.__getitem__, map(slice, starts, [*starts[1:], None]))
+            self.known.update(zip(compress(words, letters), pieces))
+        for word, text, only_letters in zip(words, texts, letters):
+            if not (together and only_letters):
+                self.known[word] = little_endian(self.encode(text, add_special_tokens=False).ids)
 
 
 _WORDS: dict[int, WordIds] = {}

@@ -1,6 +1,7 @@
 """Command line: run the catalogue ETL or show a named report.
 
     python -m marquee etl DATA_DIR TARGET_ROOT [--mode overwrite]
+    python -m marquee etl-files WIKI_JSON METADATA_CSV RATINGS_CSV TARGET_ROOT [--mode overwrite]
     python -m marquee report NAME DATA_DIR [--rows 20]
     python -m marquee list
 
@@ -33,9 +34,13 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     etl = sub.add_parser("etl", help="extract, transform and load the catalogue")
     etl.add_argument("data_dir")
-    etl.add_argument("target_root")
-    etl.add_argument("--mode", default="errorifexists",
-                     choices=["errorifexists", "append", "overwrite"])
+    files = sub.add_parser("etl-files", help="the same from a JSON array and two CSV exports")
+    for name in ("wiki_json", "metadata_csv", "ratings_csv"):
+        files.add_argument(name)
+    for command in (etl, files):
+        command.add_argument("target_root")
+        command.add_argument("--mode", default="errorifexists",
+                             choices=["errorifexists", "append", "overwrite"])
     report = sub.add_parser("report", help="show one named report")
     report.add_argument("name")
     report.add_argument("data_dir")
@@ -52,15 +57,19 @@ def main(argv: list[str] | None = None) -> None:
     from marquee.plans.etl import parquet_targets, report_frame, run_etl
     from marquee.queries.common import metadata, ratings, wiki
     from marquee.session import build_session
+    from marquee.sources.files import read_json_array_records, read_metadata_csv, read_ratings_csv
 
     spark = build_session("marquee")
+    if args.command == "report":
+        reports[args.name](spark, args.data_dir).show(args.rows, truncate=False)
+        return
     if args.command == "etl":
-        reports_ = run_etl(wiki(spark, args.data_dir), metadata(spark, args.data_dir),
-                           ratings(spark, args.data_dir), parquet_targets(args.target_root),
-                           mode=args.mode)
-        report_frame(spark, reports_).show(truncate=False)
+        sources = [read(spark, args.data_dir) for read in (wiki, metadata, ratings)]
     else:
-        reports[args.name](spark, args.data_dir).show(args.rows, truncate=False)
+        sources = [read_json_array_records(spark, args.wiki_json),
+                   read_metadata_csv(spark, args.metadata_csv), read_ratings_csv(spark, args.ratings_csv)]
+    loaded = run_etl(*sources, parquet_targets(args.target_root), mode=args.mode)
+    report_frame(spark, loaded).show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -92,15 +92,18 @@ def flatten_cell(value: Column) -> Column:
 def to_string_array(value: Column) -> Column:
     """A string-or-list cell as ARRAY<STRING>.
 
-    A lone string becomes a one-element array, an array of strings is kept,
-    other values become a one-element array of their JSON text, and JSON null
-    gives null.
+    A list keeps its items in order; any other value becomes a one-element
+    array.  Strings stay as they are, null items stay null, and other items
+    become their JSON text.  JSON null in place of the cell gives null.
     """
+    def text(item: Column) -> Column:
+        return F.when(F.schema_of_variant(item) == "STRING",
+                      F.variant_get(item, "$", "string")).otherwise(json_text(item))
+
+    items = F.try_variant_get(value, "$", "array<variant>")
     return (F.when(is_json_null(value), F.lit(None))
-            .when(F.schema_of_variant(value) == "STRING",
-                  F.array(F.variant_get(value, "$", "string")))
-            .otherwise(F.coalesce(_string_items(value),
-                                  F.array(F.to_json(value)))))
+            .when(items.isNotNull(), F.transform(items, text))
+            .otherwise(F.array(text(value))))
 
 
 def extract_imdb_id(link: Column) -> Column:

@@ -3,12 +3,14 @@
 Extract the three sources, build the film table, convert the rating log's
 epoch seconds to timestamps, and load three tables: ``movies``,
 ``ratings`` and ``movies_with_ratings``.  With ``mode='overwrite'`` a rerun
-on new source files replaces the tables instead of failing or doubling them.
+on new source files replaces the tables instead of failing or doubling them; the
+old tables stay as they are until all new ones are complete.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,8 @@ from marquee.functions.casts import epoch_to_timestamp
 from marquee.operators.ratings import attach_rating_counts
 from marquee.plans.movies import movies_table, rating_counts
 from marquee.session import materialize
-from marquee.sinks.tables import LoadReport, TableTarget, load_table, read_target, target_exists
+from marquee.sinks.tables import (LoadReport, TableTarget, beside, load_table, publish,
+                                  read_target, target_exists)
 
 TABLE_NAMES = ("movies", "ratings", "movies_with_ratings")
 
@@ -42,6 +45,9 @@ def run_etl(wiki_records: DataFrame, metadata: DataFrame, ratings: DataFrame,
         present = [name for name in TABLE_NAMES if target_exists(spark, targets[name])]
         if present:
             raise FileExistsError(f"already loaded, nothing was written: {', '.join(present)}")
+    final = targets
+    if mode == "overwrite":
+        targets = {name: t if t.jdbc_url else beside(t, "new") for name, t in targets.items()}
     movies = movies_table(wiki_records, metadata)
     with ThreadPoolExecutor(max_workers=3) as pool:
         movies_load = pool.submit(load_table, movies, targets["movies"], mode)
@@ -58,7 +64,11 @@ def run_etl(wiki_records: DataFrame, metadata: DataFrame, ratings: DataFrame,
         stored = read_target(spark, targets["movies"])
     enriched = attach_rating_counts(stored, counts, values)
     reports.append(load_table(enriched, targets["movies_with_ratings"], mode))
-    return reports
+    for name in TABLE_NAMES:
+        if targets[name] != final[name]:
+            publish(spark, targets[name], final[name])
+    return [replace(report, target=final[name].path or final[name].table)
+            for name, report in zip(TABLE_NAMES, reports)]
 
 
 def parquet_targets(root: str) -> dict[str, TableTarget]:

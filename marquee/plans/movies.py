@@ -121,6 +121,11 @@ def without_date_conflicts(pairs: DataFrame) -> DataFrame:
                                              F.col("release_date_kaggle")))
 
 
+def kept_pairs(wiki: DataFrame, meta: DataFrame) -> DataFrame:
+    """The pairs that the film table is made from."""
+    return without_date_conflicts(matched_pairs(wiki, meta))
+
+
 def reconciled(pairs: DataFrame) -> DataFrame:
     """Resolve the disagreeing fields of kept pairs: metadata wins on title
     and date; zero runtime, budget and revenue fall back to the wiki value."""

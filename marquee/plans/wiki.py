@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.cells import (extract_imdb_id, first_present, flatten_cell,
-                                     json_string)
+                                     is_json_null, json_string)
 from marquee.functions.text import (clean_budget_text, collapse_money_range,
                                     parse_money, parse_release_date, parse_running_time)
 from marquee.operators.dedup import keep_first_by_key
@@ -206,6 +206,29 @@ def column_names_for(keys: list[str], taken: set[str]) -> dict[str, str]:
     return names
 
 
+def dense_columns(records: DataFrame) -> DataFrame:
+    """``column, nulls``: the columns of the widened, deduplicated films that are
+    null in less than :data:`SPARSE_NULL_SHARE` of them, before texts are parsed.
+
+    Alternative titles form one column, ``alt_titles``, and synonym keys one named
+    after their target.  Both counts come from one aggregate over all columns, in
+    which a film adds a row for each value that it has.
+    """
+    films = with_imdb_id(film_records(parsed_records(records)))
+    films = keep_first_by_key(films.drop("record"), "imdb_id", "pos")
+    films = merge_synonym_keys(fold_keys_to_map(films, ALT_TITLE_KEYS, "alt_titles"), SYNONYM_KEYS)
+    added = F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), c) for c in ("alt_titles", "imdb_id")]))
+    filled = F.map_keys(F.map_filter(FIELDS, lambda k, v: ~is_json_null(v)
+                                     & ~k.isin("alt_titles", "imdb_id")))
+    # A null name stands for the film itself, so its count is that of all films.
+    counts = materialize(films.select(F.explode(F.concat(added, filled, F.array(F.lit(None)))).alias("column"))
+                         .groupBy("column").agg(F.count(F.lit(1)).alias("n")), "column-counts")
+    total = counts.where("column is null").select(F.col("n").alias("films"))
+    nulls = F.col("films") - F.col("n")
+    return (counts.where("column is not null").join(F.broadcast(total))
+            .where(nulls < SPARSE_NULL_SHARE * F.col("films")).select("column", nulls.alias("nulls")))
+
+
 def clean_wiki_films(records: DataFrame) -> DataFrame:
     """The wide, typed wiki film table.
 

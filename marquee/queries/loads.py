@@ -14,8 +14,8 @@ from marquee.plans.etl import parquet_targets, ratings_for_load, report_frame, r
 from marquee.queries.common import metadata, ratings, wiki
 from marquee.queries.ratings_reports import RATING_VALUE_COUNTS_SQL
 from marquee.session import new_work_dir
-from marquee.sinks.tables import LoadReport, TableTarget, load_table
-from marquee.sources.catalog import FILM_RATINGS
+from marquee.sinks.tables import LoadReport, TableTarget, load_table, read_target
+from marquee.sources.catalog import FILM_RATINGS, LATER_RATINGS, read_film_ratings
 from marquee.streaming.ratings_stream import (rating_file_stream, start_rating_counts,
                                               start_ratings_load)
 
@@ -74,6 +74,23 @@ def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_frame(spark, reports)
 
 
+def rating_load_refresh_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the catalogue, refresh it when three more rating files have arrived,
+    and count each table's rows after both: a refresh replaces, and adds nothing
+    twice."""
+    targets = parquet_targets(new_work_dir(spark, "catalog"))
+
+    def rows_after(mode: str, later: tuple[str, ...]) -> dict[str, int]:
+        etl(wiki(spark, data_dir), metadata(spark, data_dir),
+            read_film_ratings(spark, data_dir, later), targets, mode=mode)
+        return {name: read_target(spark, target).count() for name, target in targets.items()}
+
+    first = rows_after("errorifexists", ())
+    second = rows_after("overwrite", LATER_RATINGS)
+    return spark.createDataFrame([(name, first[name], second[name]) for name in targets],
+                                 "table_name string, rows_after_load bigint, rows_after_refresh bigint")
+
+
 def ratings_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rating files of ``data_dir`` as a stream into a new ratings
     table and return the table's rows."""

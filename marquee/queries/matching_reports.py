@@ -13,6 +13,7 @@ from marquee.operators.profile import constant_columns, value_counts
 from marquee.operators.reconcile import (columns_differ, crosstab_years, date_conflict,
                                          density_table, fill_zero_from_fallback as fill_zero,
                                          is_missing)
+from marquee.plans import film_details as details
 from marquee.plans import movies as plan
 from marquee.queries.common import metadata, ratings, wiki
 from marquee.queries.wiki_reports import _FILM_FILTER_SQL, _IMDB_ID_SQL
@@ -165,6 +166,22 @@ def movies_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.movies_table(wiki(spark, data_dir), metadata(spark, data_dir))
 
 
+def film_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per film, role and name, so that people can be searched."""
+    return details.film_credits(wiki(spark, data_dir), metadata(spark, data_dir))
+
+
+def genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films, ratings and mean rating per genre of the film table."""
+    return details.genre_ratings(wiki(spark, data_dir), metadata(spark, data_dir),
+                                 ratings(spark, data_dir))
+
+
+def wiki_record_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each raw record reached the film table, and what dropped it if not."""
+    return details.record_outcomes(wiki(spark, data_dir), metadata(spark, data_dir))
+
+
 def movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 31-column film table with zero-filled counts per rating value."""
     return plan.with_rating_counts(movies_table(spark, data_dir), ratings(spark, data_dir))

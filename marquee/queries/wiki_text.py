@@ -127,6 +127,11 @@ def wiki_typed_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return wiki_plan.wiki_typed_films(wiki(spark, data_dir))
 
 
+def clean_wiki_films_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that are dense enough for the wide wiki table, and their nulls."""
+    return wiki_plan.dense_columns(wiki(spark, data_dir))
+
+
 def clean_wiki_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide, typed, deduplicated wiki film table with sparse keys pruned."""
     return wiki_plan.clean_wiki_films(wiki(spark, data_dir))

@@ -14,12 +14,16 @@ only name the table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, DoubleType, StringType, StructField, StructType
 
 WIKI_RECORDS = "wiki_records"
 FILM_METADATA = "film_metadata"
 FILM_RATINGS = "film_ratings"
+#: Tables that continue the rating log, in the order in which they arrive.
+LATER_RATINGS = ("new_ratings_1", "new_ratings_2", "new_ratings_3")
 
 #: Columns of the metadata export, in the export's order.
 METADATA_COLUMNS = [
@@ -60,6 +64,8 @@ def read_film_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(METADATA_SCHEMA).parquet(table_path(data_dir, FILM_METADATA))
 
 
-def read_film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating log with epoch-second timestamps."""
-    return spark.read.schema(RATINGS_SCHEMA).parquet(table_path(data_dir, FILM_RATINGS))
+def read_film_ratings(spark: SparkSession, data_dir: str, later: Sequence[str] = ()) -> DataFrame:
+    """The rating log with epoch-second timestamps, and the ``later`` tables that
+    continue it."""
+    return spark.read.schema(RATINGS_SCHEMA).parquet(
+        *[table_path(data_dir, name) for name in (FILM_RATINGS, *later)])

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.casts import epoch_to_timestamp
+from marquee.sinks.tables import TableTarget, beside, publish, write_table
 from marquee.sources.catalog import RATINGS_SCHEMA
 
 
@@ -66,6 +67,16 @@ def start_ratings_load(stream: DataFrame, table_path: str, checkpoint_path: str,
     return writer.start()
 
 
+def load_arrivals(spark: SparkSession, source_dir: str, table_path: str,
+                  checkpoint_path: str) -> int:
+    """Append the rating files of ``source_dir`` that no earlier call has loaded
+    to the table, and return the table's row count.  The checkpoint remembers the
+    files; a call that finds none adds nothing."""
+    stream = rating_file_stream(spark, source_dir, file_glob="*.parquet")
+    start_ratings_load(stream, table_path, checkpoint_path).awaitTermination()
+    return spark.read.schema(converted_ratings(stream).schema).parquet(table_path).count()
+
+
 def running_counts(stream: DataFrame) -> DataFrame:
     """Per (film, rating), both non-null: rows with a known user."""
     return (stream.where(F.col("movieId").isNotNull() & F.col("rating").isNotNull())
@@ -79,11 +90,20 @@ def start_rating_counts(stream: DataFrame, table_path: str, checkpoint_path: str
 
     The counts live in the checkpointed state store (one entry per film and
     rating value, bounded by the catalogue, not by the log).  After each
-    micro-batch the complete count table is rewritten; a batch replayed after
-    a failure rewrites the same result, so the table ends exact.
+    micro-batch a complete count table takes the place of the last one; a batch
+    replayed after a failure rewrites the same result, so the table ends exact.
     """
+    target, published = TableTarget(path=table_path), []
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        spark, new = batch.sparkSession, beside(target, "new")
+        write_table(batch, new)
+        old = publish(spark, new, target)
+        if published:
+            # This query wrote the version before itself.
+            path = spark._jvm.org.apache.hadoop.fs.Path(old.path)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        published.append(batch_id)
 
     writer = (running_counts(stream).writeStream
               .outputMode("complete")

@@ -223,10 +223,10 @@ def dense_columns(records: DataFrame) -> DataFrame:
     # A null name stands for the film itself, so its count is that of all films.
     counts = materialize(films.select(F.explode(F.concat(added, filled, F.array(F.lit(None)))).alias("column"))
                          .groupBy("column").agg(F.count(F.lit(1)).alias("n")), "column-counts")
-    total = counts.where("column is null").select(F.col("n").alias("films"))
-    nulls = F.col("films") - F.col("n")
-    return (counts.where("column is not null").join(F.broadcast(total))
-            .where(nulls < SPARSE_NULL_SHARE * F.col("films")).select("column", nulls.alias("nulls")))
+    total = counts.where("column is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    nulls = F.lit(total) - F.col("n")
+    return (counts.where("column is not null").where(nulls < SPARSE_NULL_SHARE * total)
+            .select("column", nulls.alias("nulls")))
 
 
 def clean_wiki_films(records: DataFrame) -> DataFrame:

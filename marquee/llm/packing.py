@@ -12,15 +12,18 @@ of its length.
 
 from __future__ import annotations
 
+import json
 import os
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Mapping
-from itertools import compress
+from string import punctuation
 from struct import pack as pack_numbers
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,22 +38,47 @@ def little_endian(ids: list[int]) -> bytes:
     return pack_numbers(f"<{len(ids)}I", *ids)
 
 
+def merge_ranks(vocabulary: dict[str, int], suffix: str) -> dict[bytes, int]:
+    """The tokens of a byte-level vocabulary as bytes, a word's end as a blank.
+
+    Such vocabularies write printable bytes as their own characters and all
+    others as the characters from 256 on.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {}
+    for token, rank in vocabulary.items():
+        stem = token.removesuffix(suffix)
+        ranks[bytes(map(byte_of.__getitem__, stem)) + b" " * (stem != token)] = rank
+    return ranks
+
+
 class WordIds:
     """Token ids of words, as little-endian 32-bit numbers.
 
-    The tokenizer must treat words between blanks apart, as those that drop
-    blanks do.  A text's new words are encoded in one call, and punctuation after
-    a word is looked up on its own, so fewer different strings are encoded.  When
-    ``LIMIT`` words are held, they become the old ones; words that come up again
-    move over, and rare ones are lost.
+    The tokenizer must be a byte-level BPE that drops blanks and marks the ends
+    of words, with its merges in the order of their ids.  Its own normaliser and
+    pattern cut a text's new words into pieces, and tiktoken merges the pieces by
+    the tokenizer's ranks, which gives the same ids in a fraction of the time.
+    When ``LIMIT`` words are held, they become the old ones; words that come up
+    again move over, and rare ones are lost.
     """
 
     LIMIT = 300_000
-    MARKS = b".,!?*#$%&;:"
 
     def __init__(self, tokenizer: str) -> None:
         from tokenizers import Tokenizer
-        self.encode = Tokenizer.from_str(tokenizer).encode
+        whole, parts = Tokenizer.from_str(tokenizer), json.loads(tokenizer)
+        model, cuts = parts["model"], parts["pre_tokenizer"]["pretokenizers"]
+        if not model["end_of_word_suffix"] or cuts[1]["type"] != "ByteLevel":
+            raise ValueError("the tokenizer must be a byte-level BPE that marks the ends of words")
+        self.encode, self.normal = whole.encode, whole.normalizer.normalize_str
+        self.cut = regex.compile(cuts[0]["pattern"]["Regex"]).sub
+        ranks = merge_ranks(model["vocab"], model["end_of_word_suffix"])
+        self.line_end = ranks[b"\n"]
+        self.merged = tiktoken.Encoding("words", pat_str=r"\n|[^ \n]+ ", mergeable_ranks=ranks,
+                                        special_tokens={}).encode_ordinary
         self.known: dict[bytes, bytes] = {}
         self.old: dict[bytes, bytes] = {}
 
@@ -63,36 +91,24 @@ class WordIds:
         return b"".join(map(self.known.__getitem__, words))
 
     def learn(self, words: set[bytes]) -> None:
-        marked, parts = {}, set()
-        for word in words:
-            if word in self.old:
-                self.known[word] = self.old[word]
-                continue
-            bare = word.rstrip(self.MARKS)
-            if len(bare) < len(word) and (bare[-1:].isalnum() or bare.decode()[-1:].isalnum()):
-                marked[word] = bare, word[len(bare):]
-                parts.update(marked[word])
-            else:
-                parts.add(word)
-        self.encode_words(list(parts.difference(self.known)))
-        for word, (bare, marks) in marked.items():
-            self.known[word] = self.known[bare] + self.known[marks]
-
-    def encode_words(self, words: list[bytes]) -> None:
-        """Encode words of letters together, as long as the tokenizer leaves each
-        of them whole, and others one by one."""
-        texts = b" ".join(words).decode().split(" ") if words else []
-        letters = [text.isalpha() for text in texts]
-        found = self.encode(" ".join(compress(texts, letters)), add_special_tokens=False)
-        starts = np.flatnonzero(np.diff(found.word_ids, prepend=-1)) * 4 if found.ids else np.zeros(0, int)
-        together = len(starts) == sum(letters)
-        if together:
-            ids, starts = little_endian(found.ids), starts.tolist()
-            pieces = map(ids.__getitem__, map(slice, starts, [*starts[1:], None]))
-            self.known.update(zip(compress(words, letters), pieces))
-        for word, text, only_letters in zip(words, texts, letters):
-            if not (together and only_letters):
-                self.known[word] = little_endian(self.encode(text, add_special_tokens=False).ids)
+        again = [word for word in words if word in self.old]
+        self.known.update(zip(again, map(self.old.__getitem__, again)))
+        words.difference_update(again)
+        new = [word for word in words if word.isascii() and b"<|" not in word]
+        texts = [b"\n".join(new).decode().lower()] if new else []
+        for word in words.difference(new):
+            text = self.normal(word.decode())
+            if text.strip(punctuation).isalpha() and b"<|" not in word:
+                new.append(word)
+                texts.append(text)
+            else:  # Special tokens, and characters that libraries class differently.
+                self.known[word] = little_endian(self.encode(word.decode(), add_special_tokens=False).ids)
+        # One word a line, with a blank after each of its pieces.
+        lines = self.cut(r"\g<0> ", "\n".join([*texts, ""]))
+        ids = np.array(self.merged(lines), "<u4")
+        stops = np.flatnonzero(ids == self.line_end) * 4
+        data, starts = ids.tobytes(), [0, *(stops + 4).tolist()]
+        self.known.update(zip(new, map(data.__getitem__, map(slice, starts, stops.tolist()))))
 
 
 _WORDS: dict[int, WordIds] = {}

@@ -176,6 +176,19 @@ def test_pieces_hold_the_tokenizers_ids(docs, rows):
             assert found[i] == encode(text or "", add_special_tokens=False).ids + [1]
 
 
+def test_word_ids_of_odd_characters():
+    """Made-up words of marks, digits, scripts and special tokens."""
+    from tokenizers import Tokenizer
+    with open(packing.tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    encode, words, pick = Tokenizer.from_str(tokenizer).encode, packing.WordIds(tokenizer), random.Random(8)
+    words.LIMIT = 500
+    parts = [*"aAzÉéΣσİß１²½'’.,-_!<|>0129中한ب🙂 \n\t\u3000\u0301\x85\x1c", "'s", "'ll", "ing", "<|endoftext|>"]
+    for _ in range(3000):
+        text = "".join(pick.choices(parts, k=pick.randrange(15)))
+        assert np.frombuffer(words.of(text.encode()), "<u4").tolist() == encode(text, add_special_tokens=False).ids
+
+
 def test_near_copies_in_a_large_group(spark, tmp_path):
     """More near copies than one block holds, many of them with few links."""
     pick, base = random.Random(4), prose(5, 120).split()

@@ -45,6 +45,22 @@ def test_json_lines_files(spark):
     assert [json.loads(r.record)["title"] for r in rows] == ["x", "y"]
 
 
+def test_split_json_lines_keep_their_order(spark):
+    folder, key = _scratch(), "spark.sql.files.maxPartitionBytes"
+    for name, first in [("a.jsonl", 0), ("b.jsonl", 500)]:
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.writelines(f'{{"n": {n}}}\r\n' + "\n" * (n % 3) for n in range(first, first + 500))
+    before = spark.conf.get(key)
+    spark.conf.set(key, "700")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 4
+        rows = read_json_lines_records(spark, folder).orderBy("pos").collect()
+    finally:
+        spark.conf.set(key, before)
+    assert [json.loads(r.record)["n"] for r in rows] == list(range(1000))
+    assert len({r.pos for r in rows}) == 1000 and not rows[0].record.endswith("\r")
+
+
 def test_metadata_csv_multiline_and_null_tokens(spark):
     folder = _scratch()
     path = os.path.join(folder, "meta.csv")

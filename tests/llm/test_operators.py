@@ -146,6 +146,53 @@ def test_licence_rules_follow_the_order_of_sentences(spark):
         ["MIT"], ["BSD-3-Clause"], ["BSD-2-Clause"], [], ["Apache-2.0"], []]
 
 
+#: Notices and licence texts as files carry them.
+NOTICES = {
+    "SPDX-License-Identifier: MIT": ["MIT"],
+    "/* SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0 OR Apache-2.0) */\nint x;":
+        ["GPL-2.0-or-later", "Apache-2.0"],
+    "This project is licensed under the MIT License - see the LICENSE file.": ["MIT"],
+    """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.""": ["GPL-3.0-or-later"],
+    """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.""": ["LGPL-2.1-or-later"],
+    """                    GNU AFFERO GENERAL PUBLIC LICENSE
+                       Version 3, 19 November 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>""": ["AGPL-3.0-only"],
+    """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/.""": ["MPL-2.0"],
+    """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""": ["ISC"],
+    """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are
+met:
+
+   * Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer.
+   * Redistributions in binary form must reproduce the above
+copyright notice, this list of conditions and the following disclaimer
+in the documentation and/or other materials provided with the
+distribution.
+   * Neither the name of Google Inc. nor the names of its
+contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.""": ["BSD-3-Clause"],
+    "He worked under MIT professors, with permission.": [],
+}
+
+
+def test_licences_of_real_notices(spark):
+    df = spark.createDataFrame(list(enumerate(NOTICES)), "doc_id int, text string")
+    found = [r.licences for r in licences.scan_licences(df).orderBy("doc_id").collect()]
+    assert found == list(NOTICES.values())
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_plan_fills_sequences_without_gaps(seed):
     pick = np.random.default_rng(seed)

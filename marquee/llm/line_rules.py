@@ -25,6 +25,24 @@ BOILERPLATE = (r"(?i)enable javascript|use of cookies|accept (?:all )?cookies|co
                r"privacy policy|terms of (?:use|service)|skip to (?:main )?content|"
                r"click here to|sign in to|subscribe to our newsletter|back to top|lorem ipsum")
 BOILERPLATE_WORDS = 20
+#: Words over which the share of different words is taken, and words of a passage.
+STRETCH, PASSAGE = 1000, 8
+
+
+def repeats(tokens: Column) -> Column:
+    """Whether words come four times each on average, or passages do.
+
+    Prose of any length comes back to its words but not to its passages.  Words
+    are therefore compared within stretches of a long line, and passages over
+    all of it.
+    """
+    n_words = F.size(tokens)
+    different = lambda values: F.size(F.array_distinct(values))
+    by_stretch = F.transform(tokens, lambda word, i: F.xxhash64(word, F.floor(i / STRETCH)))
+    passages = F.transform(F.sequence(F.lit(0), n_words - PASSAGE),
+                           lambda i: F.xxhash64(*[F.get(tokens, i + k) for k in range(PASSAGE)]))
+    return (F.when(n_words <= STRETCH, different(tokens) < 0.25 * n_words)
+            .otherwise((different(by_stretch) < 0.25 * n_words) | (different(passages) < 0.25 * n_words)))
 
 
 def failing_rule(line: Column) -> Column:
@@ -38,7 +56,7 @@ def failing_rule(line: Column) -> Column:
                 .when((n_words >= 3) & holds(*SEPARATING) & share(SEPARATORS, 0.25), "navigation")
                 .when(share(SYMBOLS, 0.5), "symbols")
                 .when((n_words >= 5) & holds("!!", "??", "!?") & share(r"[!?]{2,}", 0.3), "punctuation")
-                .when((n_words >= 10) & (F.size(F.array_distinct(tokens)) < 0.25 * n_words), "repetition")
+                .when((n_words >= 10) & repeats(tokens), "repetition")
                 .when((n_words <= BOILERPLATE_WORDS) & line.rlike(BOILERPLATE), "boilerplate"))
     # The words are split once for all rules.
     return F.transform(F.array(words(line)), rule)[0]

@@ -128,6 +128,16 @@ def test_line_rules_remove_menus_and_keep_prose(spark):
     assert one.kept and one.text == prose(1) and not two.kept and not three.kept and three.text is None
 
 
+def test_line_rules_judge_repetition_at_any_length(spark):
+    """Long lines whose words are as uneven as in prose, and lines that repeat."""
+    pick = random.Random(6)
+    drawn = pick.choices([f"word{i}" for i in range(5000)], [1 / i for i in range(1, 5001)], k=30000)
+    lines = {"long": drawn, "passage": drawn[:2500] * 10, "few words": pick.choices(WORDS, k=30000),
+             "short": WORDS[:3] * 10}
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in lines.items()], "doc_id string, text string")
+    assert {r.doc_id for r in line_rules.clean_lines(docs).where("kept").collect()} == {"long"}
+
+
 @pytest.mark.parametrize("text", ["a b c a b c d", "x x x x x", "a b", "", "a b c d a b c\na b c", None])
 def test_repeated_window_words(spark, text):
     row = line_rules.text_counts(spark.createDataFrame([(text,)], "text string")).first()

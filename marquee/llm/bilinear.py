@@ -1,16 +1,16 @@
 """Score texts with a log-bilinear language model.
 
 The model predicts a vector for the next word from the vectors of the two words
-before it, and compares it with the vectors of all words.  It knows the most
-frequent words by name; any other word is "rare", and what it costs to name a
-rare word follows from its count, with an absolute discount that leaves a share
-for unseen words.
+before it.  It compares this with the vectors of word classes, and then with those
+of the words in the class, so that exact normalisers take about the square root of
+the vocabulary.  Every word with a fixed count is known by name, so the vocabulary
+follows the corpus; any other word is "rare", and what it costs to name a rare
+word follows from its count, with an absolute discount that leaves a share for
+unseen words.
 
 Training is noise-contrastive: each task runs over its documents and learns to
-tell real words from words drawn by frequency, and the tasks' models are then
-averaged, weighted by their words.  All training documents take part.  A score
-adds three table look-ups per word: products of the model's matrices give the
-score of every word after every context, and with them the exact normaliser.
+tell real classes and words from ones drawn by frequency.  The tasks' models are
+then averaged, each vector weighted by its uses.  All training documents take part.
 """
 
 from __future__ import annotations
@@ -29,15 +29,20 @@ from pyspark.sql import functions as F
 from marquee.llm.rows import quoted, sent
 from marquee.session import materialize
 
-#: Words that the model knows by name, with the text's end and "rare".
-SYMBOLS = 1024
+#: How often a word comes at least that the model knows by name.
+NAMED_COUNT = 10
+#: Symbols before the named words: the text's end and "rare".
 END, RARE = 0, 1
 WIDTH = 32
-#: The most frequent words, whose counts every task has; other words are looked
+#: The most frequent words (all named ones at least), whose counts every task has; other words are looked
 #: up by a join.
 COMMON = 250_000
-#: Words in a training step, noise words in it, and noise weight per real word.
+#: Words in a training step, noise classes in it, and their weight per real class.
 BATCH, NOISE, NOISE_RATE = 4096, 32, 8.0
+#: Noise words of the same class per real word.
+OTHERS = 4
+#: Words that are scored together, and vectors that are averaged together.
+SCORED, BLOCK = 65536, 4096
 PACE = 0.05
 COUNTED_WORDS = 500_000
 
@@ -64,92 +69,158 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Bilinear:
-    """``words`` (K x d) as context, ``turns`` (2 x d x d) by distance,
-    ``targets`` (K x d) and ``bias`` (K)."""
+    """``words`` (K x d) as context, ``turns`` (2 x d x d) by distance, and the
+    vectors that are compared, with a bias in the last place: ``heads`` of classes
+    (C x d+1) and ``targets`` of words (K x d+1).  Class c holds the words from
+    ``starts[c]`` up to ``starts[c + 1]``."""
 
     words: np.ndarray
     turns: np.ndarray
+    heads: np.ndarray
     targets: np.ndarray
-    bias: np.ndarray
+    starts: np.ndarray
 
     @classmethod
-    def start(cls, shares: np.ndarray, seed: int = 3) -> Bilinear:
-        """Small random vectors, and biases that give every word its share."""
-        draw = np.random.default_rng(seed).normal
-        k = len(shares)
-        return cls(draw(0, 0.1, (k, WIDTH)), np.stack([np.eye(WIDTH), np.eye(WIDTH)]) * 0.5,
-                   draw(0, 0.1, (k, WIDTH)), np.log(shares))
+    def start(cls, shares: np.ndarray, seed: int = 3, classes: int = 1) -> Bilinear:
+        """Small random vectors, and biases that give every word its share.
+        Classes are neighbours with about equal shares together."""
+        draw, k = np.random.default_rng(seed).normal, len(shares)
+        place = np.floor((np.cumsum(shares) - shares) / shares.sum() * classes)
+        starts = np.append(np.flatnonzero(np.append(True, place[1:] != place[:-1])), k)
+        sums = np.add.reduceat(shares, starts[:-1])
+        inner = shares / np.repeat(sums, np.diff(starts))
+        parts = [draw(0, 0.1, (k, WIDTH)), np.stack([np.eye(WIDTH), np.eye(WIDTH)]) * 0.5,
+                 np.column_stack([draw(0, 0.1, (len(sums), WIDTH)), np.log(sums)]),
+                 np.column_stack([draw(0, 0.1, (k, WIDTH)), np.log(inner)])]
+        return cls(*[part.astype(np.float32) for part in parts], starts)
 
     def parts(self) -> list[np.ndarray]:
-        return [self.words, self.turns, self.targets, self.bias]
+        """The parameters as tables of vectors, which share the model's memory."""
+        return [self.words, self.turns.reshape(-1, WIDTH), self.heads, self.targets]
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([p.ravel() for p in self.parts()])
-
-    def filled(self, values: np.ndarray) -> Bilinear:
-        ends = np.cumsum([p.size for p in self.parts()])
-        return Bilinear(*[v.reshape(p.shape) for v, p in zip(np.split(values, ends[:-1]), self.parts())])
+    def copy(self) -> Bilinear:
+        return Bilinear(self.words.copy(), self.turns.copy(), self.heads.copy(), self.targets.copy(), self.starts)
 
     @cached_property
+    def class_of(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.heads)), np.diff(self.starts))
+
+    @property
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Scores of each word by the word before it and by the one before that,
-        and the logarithm of the normaliser for each such pair."""
-        near, far = [self.words @ turn @ self.targets.T for turn in self.turns]
-        near = near + self.bias
+        """For a small model of one class: scores of each word by the word before
+        it and by the one before that, and the logarithm of the normaliser for
+        each such pair."""
+        near, far = [self.words @ turn @ self.targets[:, :-1].T for turn in self.turns]
+        near = near + self.targets[:, -1]
         top_near, top_far = near.max(axis=1, keepdims=True), far.max(axis=1, keepdims=True)
         total = np.log(np.exp(near - top_near) @ np.exp(far - top_far).T)
         return near, far, total + top_near + top_far.T
 
-    def log10(self, symbols: np.ndarray) -> float:
-        """The log10 probability of a text's symbols, which end with END."""
-        before = np.concatenate([[END, END], symbols])
-        one, two = before[1:-1], before[:-2]
-        near, far, total = self.tables
-        return float((near[one, symbols] + far[two, symbols] - total[one, two]).sum()) / np.log(10)
+    def predicted(self, two: np.ndarray, one: np.ndarray) -> np.ndarray:
+        """The vector that each pair of words lets expect, and 1 for the bias."""
+        out = np.ones((len(one), WIDTH + 1), self.words.dtype)
+        out[:, :-1] = self.words[one] @ self.turns[0] + self.words[two] @ self.turns[1]
+        return out
+
+    def logs(self, two: np.ndarray, one: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The logarithm of each word's probability after the two before it."""
+        kind = self.class_of[word]
+        order = np.argsort(kind, kind="stable")
+        predicted, word, kind = self.predicted(two[order], one[order]), word[order], kind[order]
+        found = np.empty(len(word))
+        for first in range(0, len(word), BATCH):
+            part = slice(first, first + BATCH)
+            found[part] = log_shares(predicted[part], self.heads, kind[part])
+        ends = np.searchsorted(kind, np.arange(len(self.heads) + 1))
+        for c in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.starts) > 1)):
+            own = self.targets[self.starts[c]:self.starts[c + 1]]
+            for first in range(ends[c], ends[c + 1], BATCH):
+                part = slice(first, min(first + BATCH, ends[c + 1]))
+                found[part] += log_shares(predicted[part], own, word[part] - self.starts[c])
+        out = np.empty(len(word))
+        out[order] = found
+        return out
+
+    def log10(self, texts: list[np.ndarray]) -> np.ndarray:
+        """The log10 probability of each text's symbols, which end with END."""
+        if not texts:
+            return np.empty(0)
+        word = np.concatenate(texts)
+        firsts = np.cumsum([0] + [len(t) for t in texts[:-1]])
+        one, two = np.append(END, word[:-1]), np.concatenate([[END, END], word[:-2]])[:len(word)]
+        # Another text's END stands before a text's first symbol; a second one is set.
+        two[firsts] = END
+        logs = np.concatenate([self.logs(two[i:i + SCORED], one[i:i + SCORED], word[i:i + SCORED])
+                               for i in range(0, len(word), SCORED)])
+        return np.add.reduceat(logs, firsts) / np.log(10)
+
+
+def log_shares(predicted: np.ndarray, vectors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Logarithms of the softmax over ``vectors`` at the ``chosen`` ones."""
+    scores = predicted @ vectors.T
+    scores -= scores.max(axis=1, keepdims=True)
+    own = scores[np.arange(len(chosen)), chosen]
+    return own - np.log(np.exp(scores, out=scores).sum(axis=1))
 
 
 class Trainer:
     """Noise-contrastive steps with a pace for each parameter, which run in the
-    precision of the model."""
+    precision of the model.  ``uses`` counts how often each vector has learnt."""
 
     def __init__(self, model: Bilinear, shares: np.ndarray, seed: int) -> None:
-        self.model, self.shares = model, shares
+        self.model = model
         self.random = np.random.default_rng(seed)
         self.seen = [np.full_like(p, 1e-3) for p in model.parts()]
-        self.noise_score = np.log(NOISE_RATE * shares).astype(model.bias.dtype)
-        self.steps = np.cumsum(shares)
+        self.uses = [np.zeros(len(p)) for p in model.parts()]
+        sums = np.add.reduceat(shares, model.starts[:-1])
+        self.steps, self.below = np.cumsum(sums), np.append(0, np.cumsum(shares))
+        self.class_noise = np.log(NOISE_RATE * sums / sums.sum()).astype(model.words.dtype)
+        self.word_noise = np.log(OTHERS * shares / sums[model.class_of]).astype(model.words.dtype)
 
     def step(self, two: np.ndarray, one: np.ndarray, word: np.ndarray) -> None:
         """Learn from words and the two before each."""
-        m = self.model
-        noise = np.minimum(np.searchsorted(self.steps, self.random.random(NOISE)), len(self.shares) - 1)
-        q1, q2 = m.words[one], m.words[two]
-        predicted = q1 @ m.turns[0] + q2 @ m.turns[1]
-        real = (predicted * m.targets[word]).sum(axis=1) + m.bias[word] - self.noise_score[word]
-        false = predicted @ m.targets[noise].T + m.bias[noise] - self.noise_score[noise]
-        up = 1 / (1 + np.exp(np.minimum(real, 50)))
-        down = NOISE_RATE / NOISE / (1 + np.exp(np.minimum(-false, 50)))
-        pull = up[:, None] * m.targets[word] - down @ m.targets[noise]
-        slopes = [np.zeros_like(p) for p in m.parts()]
-        add_rows(slopes[0], one, pull @ m.turns[0].T)
-        add_rows(slopes[0], two, pull @ m.turns[1].T)
-        slopes[1][0], slopes[1][1] = q1.T @ pull, q2.T @ pull
-        add_rows(slopes[2], word, up[:, None] * predicted)
-        np.add.at(slopes[2], noise, -(down.T @ predicted))
-        slopes[3] += np.bincount(word, up, len(m.bias))
-        np.add.at(slopes[3], noise, -down.sum(axis=0))
-        for value, slope, seen in zip(m.parts(), slopes, self.seen):
-            slope /= len(word)
-            seen += slope ** 2
-            value += PACE * slope / np.sqrt(seen)
-
-
-def add_rows(total: np.ndarray, index: np.ndarray, rows: np.ndarray) -> None:
-    """Add each row to the row of ``total`` that ``index`` names."""
-    order = np.argsort(index, kind="stable")
-    index = index[order]
-    starts = np.flatnonzero(np.append(True, index[1:] != index[:-1]))
-    total[index[starts]] += np.add.reduceat(rows[order], starts)
+        m, n = self.model, len(word)
+        predicted, kind = m.predicted(two, one), m.class_of[word]
+        pull = np.zeros_like(predicted)
+        learnt = []
+        if len(m.heads) > 1:
+            noise = np.minimum(np.searchsorted(self.steps, self.random.random(NOISE) * self.steps[-1]), len(m.heads) - 1)
+            up = 1 - chance((predicted * m.heads[kind]).sum(axis=1) - self.class_noise[kind])
+            down = NOISE_RATE / NOISE * chance(predicted @ m.heads[noise].T - self.class_noise[noise])
+            pull += up[:, None] * m.heads[kind] - down @ m.heads[noise]
+            learnt.append((2, np.append(kind, noise), np.concatenate([up[:, None] * predicted, -(down.T @ predicted)])))
+        inside = np.flatnonzero(np.diff(m.starts)[kind] > 1)
+        if len(inside):
+            first, last = m.starts[kind[inside]][:, None], m.starts[kind[inside] + 1][:, None]
+            drawn = self.below[first] + self.random.random((len(inside), OTHERS)) * (self.below[last] - self.below[first])
+            noise = np.clip(np.searchsorted(self.below, drawn, "right") - 1, first, last - 1)
+            compared = np.column_stack([word[inside], noise])
+            vectors, mine = m.targets[compared], predicted[inside]
+            up = -chance((vectors @ mine[:, :, None])[:, :, 0] - self.word_noise[compared])
+            up[:, 0] += 1
+            pull[inside] += (up[:, None, :] @ vectors)[:, 0]
+            learnt.append((3, compared.ravel(), (up[:, :, None] * mine[:, None]).reshape(-1, WIDTH + 1)))
+        pull = pull[:, :-1]
+        turns = np.concatenate([m.words[one].T @ pull, m.words[two].T @ pull])
+        learnt += [(0, np.append(one, two), np.concatenate([pull @ m.turns[0].T, pull @ m.turns[1].T])),
+                   (1, np.arange(len(turns)), turns)]
+        for part, index, rows in learnt:
+            self.learn(part, index, rows / np.float32(n))
+
+    def learn(self, part: int, index: np.ndarray, rows: np.ndarray) -> None:
+        """Move each vector that ``index`` names by the sum of its rows."""
+        order = np.argsort(index, kind="stable")
+        index = index[order]
+        starts = np.flatnonzero(np.append(True, index[1:] != index[:-1]))
+        at, slope = index[starts], np.add.reduceat(rows[order], starts)
+        self.uses[part][at] += np.diff(np.append(starts, len(index)))
+        seen = self.seen[part][at] + slope ** 2
+        self.seen[part][at] = seen
+        self.model.parts()[part][at] += PACE * slope / np.sqrt(seen)
+
+
+def chance(score: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(np.minimum(-score, 50)))
 
 
 class Vocabulary(dict):
@@ -163,10 +234,9 @@ class Vocabulary(dict):
         return words, np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-def symbols_of(ranks: np.ndarray) -> np.ndarray:
+def symbols_of(ranks: np.ndarray, named: int) -> np.ndarray:
     """Ranks as the model's symbols, with the end of the text."""
-    named = (ranks >= 0) & (ranks < SYMBOLS - 2)
-    return np.append(np.where(named, ranks + 2, RARE), END)
+    return np.append(np.where((ranks >= 0) & (ranks < named), ranks + 2, RARE), END)
 
 
 @dataclass
@@ -182,6 +252,11 @@ class LanguageModel:
     discount: float
     net: Bilinear
 
+    @property
+    def named(self) -> int:
+        """How many of the common words the model knows by name."""
+        return len(self.net.words) - 2
+
 
 def fit(docs: DataFrame, rounds: int = 2) -> LanguageModel:
     """Learn from all texts of ``docs``.  Each round takes its part of the
@@ -189,18 +264,20 @@ def fit(docs: DataFrame, rounds: int = 2) -> LanguageModel:
     texts = docs.select(F.coalesce(quoted("text"), F.lit("")).cast("binary").alias("text"))
     counts = materialize(word_counts(texts), "word-counts")
     n_texts = texts.count()
-    words, types, once, twice = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON).toArrow()
+    words, types, once, twice, n_named = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2),
+        F.count_if(F.col("n") >= NAMED_COUNT)).first()
+    top = counts.orderBy(F.desc("n"), "word").limit(max(COMMON, n_named)).toArrow()
     common, common_counts = top["word"].to_pylist(), top["n"].to_numpy()
-    named = common_counts[:SYMBOLS - 2]
-    share = np.full(SYMBOLS, 0.5)
+    named = common_counts[:n_named]
+    share = np.full(2 + n_named, 0.5)
     share[[END, RARE]] += n_texts, words - named.sum()
-    share[2:2 + len(named)] += named
-    net = Bilinear.start(share / share.sum())
+    share[2:] += named
+    share /= share.sum()
+    net = Bilinear.start(share, classes=int(np.ceil(np.sqrt(len(share)))))
     for part in range(rounds):
         mine = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == part)
-        net = _trained(mine, net, share / share.sum(), common[:SYMBOLS - 2])
+        net = _trained(mine, net, share, common[:n_named])
     return LanguageModel(counts, common, common_counts, n_texts, words + n_texts, types + (n_texts > 0),
                          once / (once + 2 * twice) if once and twice else 0.5, net)
 
@@ -210,35 +287,55 @@ def _trained(texts: DataFrame, net: Bilinear, shares: np.ndarray, named: list[by
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net, shares, named = start.value
-        own = net.filled(net.flat().astype(np.float32))
+        own = net.copy()
         trainer = Trainer(own, shares, seed=5)
         vocabulary = Vocabulary(zip(named, range(len(named))))
-        waiting, size, learnt = [], 0, 0
+        waiting, size = [], 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                symbols = np.concatenate([[END, END], symbols_of(vocabulary.ranks(text)[1])])
+                symbols = np.concatenate([[END, END], symbols_of(vocabulary.ranks(text)[1], len(named))])
                 waiting.append(np.stack([symbols[:-2], symbols[1:-1], symbols[2:]]))
                 size += len(symbols) - 2
                 if size >= BATCH:
                     ready = np.concatenate(waiting, axis=1)
                     for first in range(0, size, BATCH):
                         trainer.step(*ready[:, first:first + BATCH])
-                    waiting, size, learnt = [], 0, learnt + size
+                    waiting, size = [], 0
         if size:
             trainer.step(*np.concatenate(waiting, axis=1))
-            learnt += size
-        if learnt:
-            values = own.flat().astype(float)
-            yield pa.record_batch({"at": np.arange(len(values)), "value": values,
-                                   "weight": np.full(len(values), float(learnt))})
-
-    averaged = (texts.mapInArrow(train, "at bigint, value double, weight double").groupBy("at")
-                .agg((F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("value")).toArrow())
-    if not len(averaged):
-        return net
-    values = np.empty(len(averaged))
-    values[averaged["at"].to_numpy()] = averaged["value"].to_numpy()
-    return net.filled(values)
+        # Changes are small, so half precision holds them.
+        for part, (old, new, uses) in enumerate(zip(net.parts(), own.parts(), trainer.uses)):
+            used = np.flatnonzero(uses)
+            blocks = np.split(used, np.flatnonzero(np.diff(used // BLOCK)) + 1) if len(used) else []
+            for at in blocks:
+                yield pa.record_batch({
+                    "part": [part], "block": [int(at[0]) // BLOCK], "at": [(at % BLOCK).astype(np.int32).tobytes()],
+                    "uses": [uses[at].astype(np.float32).tobytes()],
+                    "change": [(new[at] - old[at]).astype(np.float16).tobytes()]})
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                at, uses = np.frombuffer(row["at"], np.int32), np.frombuffer(row["uses"], np.float32)[:, None]
+                change = np.frombuffer(row["change"], np.float16).reshape(len(at), -1).astype(np.float32)
+                total, weight = sums.setdefault((row["part"], row["block"]), (
+                    np.zeros((BLOCK, change.shape[1]), np.float32), np.zeros((BLOCK, 1), np.float32)))
+                total[at] += uses * change
+                weight[at] += uses
+        for (part, block), (total, weight) in sums.items():
+            yield pa.record_batch({"part": [part], "block": [block],
+                                   "change": [(total / np.maximum(weight, 1)).tobytes()]})
+
+    learnt = (texts.mapInArrow(train, "part bigint, block bigint, at binary, uses binary, change binary")
+              .repartition("part", "block").mapInArrow(average, "part bigint, block bigint, change binary").toArrow())
+    # Every executor holds the sent model on disk until it is given up.
+    start.destroy()
+    net = net.copy()
+    for part, block, change in zip(*[learnt[c] for c in ("part", "block", "change")]):
+        values = net.parts()[part.as_py()][block.as_py() * BLOCK:][:BLOCK]
+        values += np.frombuffer(change.as_py(), np.float32).reshape(BLOCK, -1)[:len(values)]
+    return net
 
 
 _LOADED: dict[int, tuple] = {}
@@ -255,8 +352,8 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     An unseen word counts as one word more that the vocabulary has.  A null text
     counts as empty and consists of its end.
     """
-    rare_types = max(0, model.types - 1 - min(len(model.common), SYMBOLS - 2))
-    rare_tokens = max(1.0, float(model.tokens - model.texts - model.common_counts[:SYMBOLS - 2].sum()))
+    rare_types = max(0, model.types - 1 - model.named)
+    rare_tokens = max(1.0, float(model.tokens - model.texts - model.common_counts[:model.named].sum()))
     unseen = log10(max(model.discount * rare_types, 0.5) / rare_tokens)
     total = log10(model.tokens + 0.5 * (model.types + 1))
     shared = sent((model.common, model.common_counts, model.discount, model.net, log10(model.texts + 0.5)))
@@ -268,20 +365,23 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
         key = id(shared.value)
         if key not in _LOADED:
             common, counts, discount, net, end = shared.value
-            named = np.arange(len(counts)) < SYMBOLS - 2
+            named = np.arange(len(counts)) < len(net.words) - 2
             _LOADED.clear()
             _LOADED[key] = (Vocabulary(zip(common, range(len(common)))), np.log10(counts + 0.5),
                             np.where(named, 0.0, np.log10(counts - discount)), net, end)
         vocabulary, plain, rare, net, end = _LOADED[key]
-        rows = []
+        rows, all_symbols, named = [], [], len(net.words) - 2
         for text in texts.to_pylist():
             words, ranks = vocabulary.ranks(text)
-            symbols, known = symbols_of(ranks), ranks[ranks >= 0]
+            symbols, known = symbols_of(ranks, named), ranks[ranks >= 0]
+            all_symbols.append(symbols.astype(np.int32))
             others = Counter(words[i] for i in np.flatnonzero(ranks < 0))
             rows.append({"n_tokens": len(symbols), "n_common": len(known) + 1,
                          "n_rare": int((symbols == RARE).sum()), "plain": float(plain[known].sum()) + end,
-                         "net": net.log10(symbols), "rare": float(rare[known].sum()),
+                         "rare": float(rare[known].sum()),
                          "others": [{"word": w, "times": n} for w, n in others.items()]})
+        for row, value in zip(rows, net.log10(all_symbols)):
+            row["net"] = float(value)
         return pa.array(rows, kind)
 
     measure = F.arrow_udf(scored, "n_tokens bigint, n_common bigint, n_rare bigint, plain double, net double, "

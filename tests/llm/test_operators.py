@@ -280,6 +280,19 @@ def test_bilinear_model_is_normalised():
     assert everything.sum() == pytest.approx(1) and everything[4] > 0.1
 
 
+def test_every_frequent_word_has_its_name_and_its_probability(spark, tmp_path):
+    """More frequent words than one class holds, each followed by the next."""
+    chain = " ".join(f"w{i}" for i in range(3000))
+    spark.createDataFrame([(i, chain) for i in range(12)], "doc_id long, text string").write.parquet(str(tmp_path / "d"))
+    model = bilinear.fit(spark.read.parquet(str(tmp_path / "d")))
+    net = model.net
+    assert model.named == 3000 and len(net.heads) > 50
+    every = np.arange(3002)
+    assert np.exp(net.logs(every * 0 + 7, every * 0 + 2500, every)).sum() == pytest.approx(1, abs=1e-3)
+    texts = [np.array([5, 2900, 0]), np.array([0]), np.array([8, 0])]
+    assert net.log10(texts) == pytest.approx([net.log10([t])[0] for t in texts], abs=1e-4)
+
+
 def test_toxicity_sees_through_disguise(spark, tmp_path):
     """Made-up slurs; held-out texts spell them in disguise."""
     rows = [(i, prose(i) + (" you are a blorfing snargle" if i % 3 == 0 else ""), int(i % 3 == 0))

@@ -55,7 +55,7 @@ def failing_rule(line: Column) -> Column:
         return (F.when(n_words == 0, F.lit(None))
                 .when((n_words >= 3) & holds(*SEPARATING) & share(SEPARATORS, 0.25), "navigation")
                 .when(share(SYMBOLS, 0.5), "symbols")
-                .when((n_words >= 5) & holds("!!", "??", "!?") & share(r"[!?]{2,}", 0.3), "punctuation")
+                .when((n_words >= 5) & holds("!!", "??", "!?", "?!") & share(r"[!?]{2,}", 0.3), "punctuation")
                 .when((n_words >= 10) & repeats(tokens), "repetition")
                 .when((n_words <= BOILERPLATE_WORDS) & line.rlike(BOILERPLATE), "boilerplate"))
     # The words are split once for all rules.

@@ -128,6 +128,12 @@ def test_line_rules_remove_menus_and_keep_prose(spark):
     assert one.kept and one.text == prose(1) and not two.kept and not three.kept and three.text is None
 
 
+@pytest.mark.parametrize("marks", ["!!", "??", "!?", "?!"])
+def test_line_rules_count_all_double_marks(spark, marks):
+    line = f"what{marks} no{marks} way{marks} really{marks} wow{marks}"
+    assert not line_rules.clean_lines(spark.createDataFrame([(line,)], "text string")).first().kept
+
+
 def test_line_rules_judge_repetition_at_any_length(spark):
     """Long lines whose words are as uneven as in prose, and lines that repeat."""
     pick = random.Random(6)

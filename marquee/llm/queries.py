@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (bilinear, exact_copies, licences, line_rules, line_runs, mixing,
-                         near_copies, packing, sharding, toxicity)
+                         near_copies, neighbours, packing, phrases, sharding, toxicity, whitening)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +100,33 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = docs.select("doc_id", (document_remainder() == 0).alias("held_out"),
                          toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, out of all others."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return neighbours.nearest(vectors, "vec_id", "embedding", F.col("vec_id") % 100 == 0, k=10).select(
+        F.col("query_id"), "rank", "vec_id", "score")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector along the 32 directions in which the vectors vary most, with
+    equal variance in all of them: one row for each vector and component."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").where(whitening.usable(F.col("embedding")))
+    fixed = vectors.select("vec_id", whitening.fixed_point(F.col("embedding")).alias("x"))
+    model = whitening.fit_whitening(fixed.select("x"), components=32)
+    columns = ("vec_id long, component int, n long, deviation long, whitened double, explained double,"
+               " identity_error double")
+    if model is None:
+        return spark.createDataFrame([], columns)
+    explained = F.array(*[F.lit(float(e / model.total)) for e in model.variances])
+    return (whitening.whiten(fixed, "x", model)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(explained, F.col("at")).alias("explained"),
+                    F.lit(whitening.identity_error(fixed.select("x"), model)).alias("identity_error")))
+
+
+def phrase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(documents(spark, data_dir), min_count=10, max_words=3, top=2000)

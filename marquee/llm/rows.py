@@ -6,7 +6,7 @@ import os
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,15 +53,20 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, LETTERS, LETTERS.lower()))
 
 
-def sent(value: Any) -> Broadcast:
-    """Send ``value`` to the Python workers of the active session.
+def reach_workers() -> SparkContext:
+    """Put the folder that this library was imported from on the path of the
+    active session's Python workers, and return its context.
 
-    The folder that this library was imported from also joins their path, which
-    helps where they run beside the driver; a cluster has the library installed.
+    This helps where they run beside the driver; a cluster has the library installed.
     """
     context = SparkSession.active().sparkContext
     home = os.path.abspath(os.path.join(os.path.dirname(__file__), "..", ".."))
     paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
     if home not in paths:
         context.environment["PYTHONPATH"] = os.pathsep.join([home, *filter(None, paths)])
-    return context.broadcast(value)
+    return context
+
+
+def sent(value: Any) -> Broadcast:
+    """Send ``value`` to the Python workers of the active session."""
+    return reach_workers().broadcast(value)

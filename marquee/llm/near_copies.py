@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import components
-from marquee.llm.rows import quoted, sent
+from marquee.llm.rows import in_slices, quoted, sent
 from marquee.llm.shingles import mixed, shingle_set
 from marquee.session import materialize
 
@@ -70,7 +70,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
         return pa.array([dict(zip(("n_shingles", "key", "bands"), row)) for row in rows], kind)
 
     sent(None)
-    sign = F.arrow_udf(signed, "n_shingles bigint, key binary, bands array<bigint>")
+    sign = F.arrow_udf(in_slices(signed), "n_shingles bigint, key binary, bands array<bigint>")
     text = F.coalesce(quoted("text"), F.lit("")).cast("binary")
     return docs.select(quoted("doc_id").alias("doc_id"), sign(text).alias("s")).select("doc_id", "s.*")
 
@@ -181,7 +181,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
         found = [shingle_set(text, shingle_words) for text in column.to_pylist()]
         return pa.array([{"key": set_key(s), "shingles": s.view(np.int64)} for s in found], kind)
 
-    full = F.arrow_udf(full_sets, "key binary, shingles array<bigint>")
+    full = F.arrow_udf(in_slices(full_sets), "key binary, shingles array<bigint>")
     bodies = docs.select(quoted("doc_id").alias("of_doc"),
                          F.coalesce(quoted("text"), F.lit("")).cast("binary").alias("text"))
     members = materialize(

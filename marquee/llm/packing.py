@@ -27,7 +27,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.rows import quoted, sent
+from marquee.llm.rows import in_slices, quoted, sent
 from marquee.session import materialize
 
 #: Pieces of one length are ranked in groups of about this many rows.
@@ -65,7 +65,7 @@ class WordIds:
     again move over, and rare ones are lost.
     """
 
-    LIMIT = 300_000
+    LIMIT = 80_000
 
     def __init__(self, tokenizer: str) -> None:
         from tokenizers import Tokenizer
@@ -133,7 +133,7 @@ def token_ids(text: Column, tokenizer_file: str, lower_case: bool, end_id: int)
         return pa.array([ids(t.lower() if lower_case and b"<|" not in t else t) + end
                          for t in texts.to_pylist()], pa.binary())
 
-    return F.arrow_udf(encoded, "binary")(F.coalesce(text, F.lit("")).cast("binary"))
+    return F.arrow_udf(in_slices(encoded), "binary")(F.coalesce(text, F.lit("")).cast("binary"))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

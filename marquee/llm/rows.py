@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,3 +71,12 @@ def reach_workers() -> SparkContext:
 def sent(value: Any) -> Broadcast:
     """Send ``value`` to the Python workers of the active session."""
     return reach_workers().broadcast(value)
+
+
+def in_slices(function: Callable[[pa.Array], pa.Array], rows: int = 500) -> Callable[[pa.Array], pa.Array]:
+    """``function`` applied to a few rows of a batch at a time, so that a worker
+    holds the Python objects of those rows only."""
+    def applied(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(column.slice(i, rows)) for i in range(0, max(len(column), 1), rows)])
+
+    return applied

@@ -43,16 +43,21 @@ def test_truncated_json_array_fails(spark, tmp_path):
         read_json_array_records(spark, str(tmp_path / "a.json")).count()
 
 
-def test_csv_files_with_other_headers_fail(spark, tmp_path):
+def test_csv_columns_are_bound_by_each_header(spark, tmp_path):
     (tmp_path / "1.csv").write_text("id,title\n1,A\n")
-    (tmp_path / "2.csv").write_text("title,id\nB,2\n")
-    with pytest.raises(Exception, match="(?i)header"):
-        read_metadata_csv(spark, str(tmp_path)).collect()
+    (tmp_path / "2.csv").write_text("title,id,other\nB,2,x\n")
+    assert {(r.id, r.title) for r in read_metadata_csv(spark, str(tmp_path)).collect()} == {("1", "A"), ("2", "B")}
 
 
-@pytest.mark.parametrize("text", ["movieId,userId,rating,timestamp\n1,2,3.0,4\n",
-                                  "userId,movieId,rating,timestamp\n1,abc,3.0,4\n"])
-def test_ratings_csv_with_wrong_header_or_text_fails(spark, tmp_path, text):
+def test_ratings_csv_in_another_column_order(spark, tmp_path):
+    (tmp_path / "r.csv").write_text("movieId,userId,rating,timestamp\n1,2,3.0,4\n")
+    assert read_ratings_csv(spark, str(tmp_path / "r.csv")).collect() == [(2, 1, 3.0, 4)]
+
+
+@pytest.mark.parametrize("text", ["movieId,rating,timestamp\n1,3.0,4\n",
+                                  "userId,movieId,rating,timestamp\n1,abc,3.0,4\n",
+                                  "userId,movieId,rating,timestamp\n1,2,3.0,4\n5,6"])
+def test_ratings_csv_that_lacks_columns_or_holds_other_text_fails(spark, tmp_path, text):
     (tmp_path / "r.csv").write_text(text)
     with pytest.raises(Exception):
         read_ratings_csv(spark, str(tmp_path / "r.csv")).collect()

@@ -27,6 +27,18 @@ def keep_first_by_key(df: DataFrame, key: str, order: str = "pos") -> DataFrame:
                            for c in df.columns])
 
 
+def fetch_firsts(df: DataFrame, keys: DataFrame, key: str, order: str = "pos") -> DataFrame:
+    """The rows of ``df`` that are first of their ``key``, with the key.
+
+    ``keys`` holds ``key`` and ``order``, which must be unique, of the rows to choose
+    from.  For wide rows: the choice is made on these two columns, and the chosen rows
+    are then looked up by a hash of their order, so that no wide row is ever sorted or
+    aggregated.  Null keys form one group.
+    """
+    firsts = keys.groupBy(key).agg(F.min(order).alias(order))
+    return df.join(firsts.hint("shuffle_hash"), order)
+
+
 def dedup_row_counts(df: DataFrame, key: str) -> DataFrame:
     """One row: ``rows_before``, ``rows_after`` (distinct key values, null
     counting as one value) and ``removed``."""

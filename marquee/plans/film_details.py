@@ -7,13 +7,19 @@ that they need from either source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from unicodedata import normalize
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.cells import json_string
+from marquee.functions.text import parse_release_date
 from marquee.operators.reconcile import date_conflict
-from marquee.operators.records import parse_records
+from marquee.operators.records import FIELDS, filter_key_presence, parse_records
 from marquee.plans.movies import kept_pairs, matched_pairs, metadata_side, wiki_side
-from marquee.plans.wiki import film_records, with_imdb_id
+from marquee.plans.wiki import (DIRECTOR_KEYS, EPISODES_KEY, film_records, release_date_text,
+                                with_imdb_id)
 
 #: Credit fields of the film table that name people.
 PEOPLE_FIELDS = ["director", "producers", "writers", "starring", "cinematography", "editors",
@@ -87,3 +93,42 @@ def record_outcomes(records: DataFrame, metadata: DataFrame) -> DataFrame:
     return (parsed.join(films, "pos", "left").join(firsts, "pos", "left").join(matched, "pos", "left")
             .select("pos", "imdb_id", outcome.alias("outcome"),
                     F.coalesce("rows", F.lit(0)).alias("film_rows")))
+
+
+def composed(text: Column) -> Column:
+    """``text`` with each accent joined to its letter (Unicode form NFC), for which
+    Spark has no function."""
+    def normal(column: pa.Array) -> pa.Array:
+        return pa.array([t and normalize("NFC", t) for t in column.to_pylist()], pa.string())
+
+    return F.arrow_udf(normal, "string")(text)
+
+
+def comparable_title(title: Column) -> Column:
+    """A title without differences in case, spacing and the encoding of accents; null
+    if it is blank."""
+    spaced = F.trim(F.regexp_replace(F.lower(title), r"(?U)\s+", " "))
+    return F.when(spaced != "", spaced)
+
+
+def link_by_title(records: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Films that the id join loses: ``pos, outcome, kaggle_id``.
+
+    Records of films that did not reach the film table, copies aside, are linked to the
+    metadata films that it lacks, by title and release year.  A record that fits
+    several films is left out.
+    """
+    lost = record_outcomes(records, metadata).where("outcome not in ('loaded', 'duplicate')").select("pos", "outcome")
+    films = filter_key_presence(parse_records(records), any_of=DIRECTOR_KEYS, none_of=[EPISODES_KEY])
+    wiki = films.select("pos", composed(json_string(F.col(FIELDS)["title"])).alias("title"),
+                        release_date_text(F.col(FIELDS)).alias("released"))
+    wiki = (wiki.select("pos", comparable_title(F.col("title")).alias("title"),
+                        F.year(parse_release_date(F.col("released"))).alias("year")).join(lost, "pos"))
+    meta = metadata_side(metadata, ["imdb_id", "id", "title", "release_date"])
+    loaded = kept_pairs(wiki_side(records, ["release_date"]), meta.drop("title")).select("kaggle_id")
+    free = (meta.join(loaded, "kaggle_id", "left_anti")
+            .select("kaggle_id", composed(F.col("title")).alias("title"), F.year("release_date").alias("year"))
+            .select("kaggle_id", comparable_title(F.col("title")).alias("title"), "year").distinct())
+    return (wiki.join(free, ["title", "year"]).groupBy("pos", "outcome")
+            .agg(F.min("kaggle_id").alias("kaggle_id"), F.max("kaggle_id").alias("other"))
+            .where("kaggle_id = other").drop("other"))

@@ -246,8 +246,8 @@ def clean_wiki_films(records: DataFrame) -> DataFrame:
     films = with_imdb_id(film_records(parsed_records(records)))
     films = fold_keys_to_map(films, ALT_TITLE_KEYS, "alt_titles")
     films = merge_synonym_keys(films, SYNONYM_KEYS)
-    films = with_typed_columns(films).drop("title", "url", "imdb_link")
-    films = keep_first_by_key(films, "imdb_id", "pos").drop("record")
+    films = with_typed_columns(films).drop("title", "url", "imdb_link", "record")
+    films = keep_first_by_key(films, "imdb_id", "pos")
     films = materialize(films)
 
     totals = films.agg(F.count(F.lit(1)).alias("rows"),

@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans.etl import parquet_targets, ratings_for_load, report_frame, run_etl as etl
+from marquee.plans.refresh import merge_user_ratings, merged_counts
 from marquee.queries.common import metadata, ratings, wiki
 from marquee.queries.ratings_reports import RATING_VALUE_COUNTS_SQL
 from marquee.session import new_work_dir
 from marquee.sinks.tables import LoadReport, TableTarget, load_table, read_target
-from marquee.sources.catalog import FILM_RATINGS, LATER_RATINGS, read_film_ratings
+from marquee.sinks.versions import current_version
+from marquee.sources.catalog import (FILM_RATINGS, LATER_RATINGS, RATINGS_SCHEMA, read_film_ratings,
+                                     table_path)
 from marquee.streaming.ratings_stream import (rating_file_stream, start_rating_counts,
                                               start_ratings_load)
 
@@ -91,6 +94,27 @@ def rating_load_refresh_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "table_name string, rows_after_load bigint, rows_after_refresh bigint")
 
 
+def latest_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's current rating of each film, after the rating log and the three
+    later files have been merged one by one."""
+    root = new_work_dir(spark, "current-ratings")
+    for name in (FILM_RATINGS, *LATER_RATINGS):
+        arrived = spark.read.schema(RATINGS_SCHEMA).parquet(table_path(data_dir, name))
+        current = merge_user_ratings(spark, root, arrived)
+    return ratings_for_load(current)
+
+
+# Of equally new ratings the highest counts.
+LATEST_USER_RATINGS_SQL = """
+SELECT userId, movieId, max(rating) AS rating, make_timestamp(timestamp * 1000000) AS timestamp
+FROM (
+  SELECT *, max(timestamp) OVER (PARTITION BY userId, movieId) AS newest FROM (
+    SELECT * FROM film_ratings UNION ALL SELECT * FROM new_ratings_1
+    UNION ALL SELECT * FROM new_ratings_2 UNION ALL SELECT * FROM new_ratings_3)
+  WHERE userId IS NOT NULL AND rating IS NOT NULL
+) WHERE timestamp = newest GROUP BY userId, movieId, timestamp"""
+
+
 def ratings_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rating files of ``data_dir`` as a stream into a new ratings
     table and return the table's rows."""
@@ -111,7 +135,7 @@ def stream_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = rating_file_stream(spark, f"{data_dir}/{_RATINGS_SOURCE}")
     query = start_rating_counts(stream, work + "/counts", work + "/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(work + "/counts")
+    return merged_counts(spark, current_version(spark, work + "/counts"))
 
 
 STREAM_RATING_COUNTS_SQL = RATING_VALUE_COUNTS_SQL

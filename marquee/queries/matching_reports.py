@@ -182,6 +182,11 @@ def wiki_record_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return details.record_outcomes(wiki(spark, data_dir), metadata(spark, data_dir))
 
 
+def link_films_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost wiki films and the metadata film of the same title and year."""
+    return details.link_by_title(wiki(spark, data_dir), metadata(spark, data_dir))
+
+
 def movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 31-column film table with zero-filled counts per rating value."""
     return plan.with_rating_counts(movies_table(spark, data_dir), ratings(spark, data_dir))

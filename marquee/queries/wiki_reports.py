@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.cells import flatten_cell, json_kind
-from marquee.operators.dedup import dedup_row_counts, keep_first_by_key
+from marquee.operators.dedup import dedup_row_counts, fetch_firsts, keep_first_by_key
 from marquee.operators.records import (FIELDS, fold_keys_to_map, key_coverage,
                                        parse_records, record_keys, resolve_synonyms)
 from marquee.operators.rows import head_rows, slice_rows, tail_rows
@@ -128,8 +128,8 @@ def _films_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wiki_keep_first_by_imdb(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first film record per film-database id in file order."""
-    films = _films_with_ids(spark, data_dir).select("pos", "imdb_id", "record")
-    return keep_first_by_key(films, "imdb_id", "pos")
+    ids = _films_with_ids(spark, data_dir).select("pos", "imdb_id")
+    return fetch_firsts(wiki(spark, data_dir), ids, "imdb_id", "pos").select("pos", "imdb_id", "record")
 
 
 _KEPT_FILMS_SQL = f"""
@@ -159,7 +159,8 @@ FROM films"""
 
 
 def _kept_key_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = materialize(keep_first_by_key(_films_with_ids(spark, data_dir), "imdb_id", "pos"))
+    films = _films_with_ids(spark, data_dir).drop("record")
+    kept = materialize(keep_first_by_key(films, "imdb_id", "pos"))
     rows = kept.count()
     coverage = key_coverage(kept)
     return coverage.select("key", (F.lit(rows) - F.col("non_null")).alias("nulls"),

@@ -8,8 +8,8 @@ crashed load restarts where it left off:
   file sink commits each micro-batch atomically through its metadata log, and
   readers of the table only see committed batches, so a restart neither
   loses nor doubles rows.
-* :func:`start_rating_counts` keeps running (film, rating) counts in the
-  streaming state store and rewrites the small count table after each batch.
+* :func:`start_rating_counts` keeps (film, rating) counts up to date.  Each batch
+  stores only the counts of its own rows, which readers add up.
 
 No watermark is used: the log's timestamps say when a rating was given, not
 when it arrived, and late rows must count in full.
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.casts import epoch_to_timestamp
-from marquee.sinks.tables import TableTarget, beside, publish, write_table
+from marquee.plans.refresh import COUNTS, add_counts
+from marquee.sinks.versions import current_version, publish_version
 from marquee.sources.catalog import RATINGS_SCHEMA
 
 
@@ -77,38 +78,23 @@ def load_arrivals(spark: SparkSession, source_dir: str, table_path: str,
     return spark.read.schema(converted_ratings(stream).schema).parquet(table_path).count()
 
 
-def running_counts(stream: DataFrame) -> DataFrame:
-    """Per (film, rating), both non-null: rows with a known user."""
-    return (stream.where(F.col("movieId").isNotNull() & F.col("rating").isNotNull())
-            .groupBy("movieId", "rating").agg(F.count("userId").alias("count")))
-
-
-def start_rating_counts(stream: DataFrame, table_path: str, checkpoint_path: str,
+def start_rating_counts(stream: DataFrame, root: str, checkpoint_path: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Keep per-(film, rating) counts up to date in the table at
-    ``table_path``.
+    """Keep per-(film, rating) counts up to date in the catalogue at ``root``; read
+    them with :func:`marquee.plans.refresh.merged_counts`.
 
-    The counts live in the checkpointed state store (one entry per film and
-    rating value, bounded by the catalogue, not by the log).  After each
-    micro-batch a complete count table takes the place of the last one; a batch
-    replayed after a failure rewrites the same result, so the table ends exact.
+    A batch writes rows in proportion to the films and values that it touches, and
+    needs no state.  The version that shows its counts also names the batch, so one
+    that is replayed after a failure is not counted twice.
     """
-    target, published = TableTarget(path=table_path), []
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark, new = batch.sparkSession, beside(target, "new")
-        write_table(batch, new)
-        old = publish(spark, new, target)
-        if published:
-            # This query wrote the version before itself.
-            path = spark._jvm.org.apache.hadoop.fs.Path(old.path)
-            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
-        published.append(batch_id)
-
-    writer = (running_counts(stream).writeStream
-              .outputMode("complete")
-              .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(write_batch))
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        version = current_version(spark, root)
+        if version.notes.get(checkpoint_path, -1) < batch_id:
+            publish_version(spark, root, version, {COUNTS: add_counts(spark, root, version, batch)},
+                            {checkpoint_path: batch_id})
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(add_batch)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["wiki_records", "film_metadata", "film_ratings"]
+TABLES = ["wiki_records", "film_metadata", "film_ratings", "new_ratings_1", "new_ratings_2", "new_ratings_3"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import ast
+import re
+import unicodedata
 from collections import Counter, defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 import brute
+from marquee.plans import film_details as details
 from marquee.plans.film_details import PEOPLE_FIELDS
 from marquee.plans.movies import CREDIT_FIELDS
 from marquee.plans.wiki import ALT_TITLE_KEYS, SYNONYM_KEYS
@@ -97,3 +101,32 @@ def test_refresh_replaces_tables(spark, data_dir):
             for t in ("film_ratings", "new_ratings_1", "new_ratings_2", "new_ratings_3")]
     assert found == {"movies": (films, films), "movies_with_ratings": (films, films),
                      "ratings": (rows[0], sum(rows))}
+
+
+def test_lost_films_are_linked_by_title_and_year(spark, data_dir):
+    def plain(title):
+        text = re.sub(r"\s+", " ", unicodedata.normalize("NFC", title or "").lower()).strip()
+        return text or None
+
+    loaded = {r.kaggle_id for r in mr.movies_core_table(spark, data_dir).select("kaggle_id").collect()}
+    dates = {r.pos: r.release_date for r in wiki_text.wiki_release_date(spark, data_dir).collect()}
+    outcomes = {r.pos: r.outcome for r in mr.wiki_record_outcomes(spark, data_dir).collect()}
+    films = defaultdict(set)
+    for r in spark.read.parquet(f"{data_dir}/film_metadata.parquet").where("adult = 'False'").collect():
+        if int(r.id) not in loaded and plain(r.title) and r.release_date:
+            films[plain(r.title), int(r.release_date[:4])].add(int(r.id))
+    want = set()
+    for pos, record in brute.records(data_dir):
+        if not {"Director", "Directed by"} & set(record) or "No. of episodes" in record:
+            continue
+        title = record.get("title") if isinstance(record.get("title"), str) else None
+        found = films.get((plain(title), dates[pos].year), ()) if dates.get(pos) else ()
+        if outcomes[pos] not in ("loaded", "duplicate") and len(found) == 1:
+            want.add((pos, outcomes[pos], *found))
+    assert set(map(tuple, mr.link_films_by_title(spark, data_dir).collect())) == want
+
+
+def test_titles_that_differ_in_form_only(spark):
+    df = spark.createDataFrame([("AME\u0301LIE\u00a0 Two ",), ("amélie two",), ("  ",), (None,)], "t string")
+    found = df.select(details.composed(F.col("t")).alias("t")).select(details.comparable_title(F.col("t"))).collect()
+    assert [r[0] for r in found] == ["am\u00e9lie two"] * 2 + [None] * 2

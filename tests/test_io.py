@@ -17,6 +17,8 @@ from marquee.plans.etl import parquet_targets, ratings_for_load, run_etl
 from marquee.sinks.tables import TableTarget, jdbc_compatible, load_table, read_target
 from marquee.sources.files import (read_json_array_records, read_json_lines_records,
                                    read_metadata_csv, read_ratings_csv)
+from marquee.plans.refresh import merged_counts
+from marquee.sinks.versions import current_version
 from marquee.streaming.ratings_stream import (rating_file_stream, start_rating_counts,
                                               start_ratings_load)
 
@@ -151,7 +153,8 @@ def test_stream_counts_keep_running_totals(spark):
     def run():
         stream = rating_file_stream(spark, landing + "/*")
         start_rating_counts(stream, table, ckpt).awaitTermination()
-        return {(r.movieId, r.rating): r["count"] for r in spark.read.parquet(table).collect()}
+        return {(r.movieId, r.rating): r["count"]
+                for r in merged_counts(spark, current_version(spark, table)).collect()}
 
     assert run() == {(10, 4.0): 1}
     _write_ratings(spark, landing, "b", [(2, 10, 4.0, 1), (3, 12, 2.5, 7), (4, None, 1.0, 7)])

@@ -8,6 +8,7 @@ import statistics
 
 from pyspark.sql import functions as F
 
+from marquee.operators import rows
 from marquee.operators.dedup import dedup_row_counts, keep_first_by_key
 from marquee.operators.profile import (approx_quantiles, constant_columns, describe_numeric,
                                        histogram, schema_profile, value_counts)
@@ -228,3 +229,17 @@ def test_parse_records_keeps_last_of_repeated_keys(spark):
     assert coverage["Director"] == (1, 0)
     plan = parsed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_slices_far_from_the_start(spark, monkeypatch):
+    """Positions with large gaps, as those of several files have."""
+    monkeypatch.setattr(rows, "RANGES", 1024)
+    monkeypatch.setattr(rows, "SORTED_ROWS", 10)
+    places = sorted([*range(200), *range(2 ** 40, 2 ** 40 + 3000, 7), 2 ** 41])
+    df = spark.createDataFrame([(p,) for p in places], "pos long").coalesce(1)
+    for start, stop in [(3, 5), (198, 203), (628, 640), (900, 905)]:
+        assert [r.pos for r in rows.slice_rows(df, start, stop).collect()] == places[start:stop]
+    low, high, before = rows.range_of_rank(df, 300, "pos")
+    assert low <= places[300] <= high and df.where(f"pos between {low} and {high}").count() <= 10
+    assert df.where(f"pos < {low}").count() == before
+    assert not rows.slice_rows(df.limit(0), 20, 30).collect()

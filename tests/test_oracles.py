@@ -27,7 +27,7 @@ CASES = [
     (ratings_reports, "unrated_films"),
     (matching_reports, "wiki_metadata_join"), (matching_reports, "title_mismatches"),
     (matching_reports, "joined_missing_titles"),
-    (loads, "load_ratings_table"), (loads, "ratings_stream_load"),
+    (loads, "latest_user_ratings"), (loads, "load_ratings_table"), (loads, "ratings_stream_load"),
     (loads, "stream_rating_counts"),
 ]
 

@@ -65,7 +65,7 @@ class WordIds:
     again move over, and rare ones are lost.
     """
 
-    LIMIT = 80_000
+    LIMIT = 200_000
 
     def __init__(self, tokenizer: str) -> None:
         from tokenizers import Tokenizer

@@ -2,45 +2,47 @@
 
 The model predicts a vector for the next word from the vectors of the two words
 before it.  It compares this with the vectors of word classes, and then with those
-of the words in the class, so that exact normalisers take about the square root of
-the vocabulary.  Every word with a fixed count is known by name, so the vocabulary
-follows the corpus; any other word is "rare", and what it costs to name a rare
-word follows from its count, with an absolute discount that leaves a share for
-unseen words.
+of the symbols in the class, so that exact normalisers stay small.
+
+Its size is fixed, whatever the corpus holds.  The most frequent words are symbols of
+their own.  All others form one class, the tail, whose symbols are codes: each word
+has one by its hash, so it takes part as context and as target.  The table of all
+words' counts, which grows with the corpus and stays in Spark, gives a word's share
+within its code.  An absolute discount leaves a part of the tail for unseen words.
 
 Training is noise-contrastive: each task runs over its documents and learns to
-tell real classes and words from ones drawn by frequency.  The tasks' models are
+tell real classes and symbols from ones drawn by frequency.  The tasks' models are
 then averaged, each vector weighted by its uses.  All training documents take part.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import uuid
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from math import log10
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.rows import quoted, sent
+from marquee.llm.rows import packed, quoted, sent, unpacked
 from marquee.session import materialize
 
-#: How often a word comes at least that the model knows by name.
-NAMED_COUNT = 10
-#: Symbols before the named words: the text's end and "rare".
-END, RARE = 0, 1
+#: Words that are symbols of their own at most, and how often each comes at least.
+NAMED, NAMED_COUNT = 16_384, 10
+#: Symbols: the text's end, then the codes of the tail, then the named words.
+END, CODES = 0, 256
 WIDTH = 32
-#: The most frequent words (all named ones at least), whose counts every task has; other words are looked
-#: up by a join.
+#: The most frequent words, whose counts every task has; other words are looked up by a join.
 COMMON = 250_000
-#: Words in a training step, noise classes in it, and their weight per real class.
-BATCH, NOISE, NOISE_RATE = 4096, 32, 8.0
-#: Noise words of the same class per real word.
-OTHERS = 4
+#: Words in a training step, noise classes in it, noise words in each of its classes, and the weight of either
+#: noise per real one.
+BATCH, NOISE, OTHERS, NOISE_RATE = 4096, 32, 8, 8.0
 #: Words that are scored together, and vectors that are averaged together.
 SCORED, BLOCK = 65536, 4096
 PACE = 0.05
@@ -81,17 +83,24 @@ class Bilinear:
     starts: np.ndarray
 
     @classmethod
-    def start(cls, shares: np.ndarray, seed: int = 3, classes: int = 1) -> Bilinear:
+    def start(cls, shares: np.ndarray, seed: int = 3, classes: int = 1, codes: int = 0) -> Bilinear:
         """Small random vectors, and biases that give every word its share.
-        Classes are neighbours with about equal shares together."""
+        Classes are neighbours with about equal shares together.  With ``codes``, the
+        end and that many symbols after it are two classes of their own."""
         draw, k = np.random.default_rng(seed).normal, len(shares)
         place = np.floor((np.cumsum(shares) - shares) / shares.sum() * classes)
+        if codes:
+            place[:codes + 1] = -1
+            place[END] = -2
         starts = np.append(np.flatnonzero(np.append(True, place[1:] != place[:-1])), k)
         sums = np.add.reduceat(shares, starts[:-1])
         inner = shares / np.repeat(sums, np.diff(starts))
         parts = [draw(0, 0.1, (k, WIDTH)), np.stack([np.eye(WIDTH), np.eye(WIDTH)]) * 0.5,
                  np.column_stack([draw(0, 0.1, (len(sums), WIDTH)), np.log(sums)]),
                  np.column_stack([draw(0, 0.1, (k, WIDTH)), np.log(inner)])]
+        if codes:
+            # Codes start alike and learn how they differ.
+            parts[0][1:codes + 1], parts[3][1:codes + 1, :-1] = parts[0][1], 0
         return cls(*[part.astype(np.float32) for part in parts], starts)
 
     def parts(self) -> list[np.ndarray]:
@@ -122,37 +131,39 @@ class Bilinear:
         out[:, :-1] = self.words[one] @ self.turns[0] + self.words[two] @ self.turns[1]
         return out
 
-    def logs(self, two: np.ndarray, one: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """The logarithm of each word's probability after the two before it."""
+    def logs(self, two: np.ndarray, one: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The logarithms of two probabilities after the two words before: that of
+        each word's class, and the word's own within the class."""
         kind = self.class_of[word]
         order = np.argsort(kind, kind="stable")
         predicted, word, kind = self.predicted(two[order], one[order]), word[order], kind[order]
-        found = np.empty(len(word))
+        found = np.zeros((2, len(word)))
         for first in range(0, len(word), BATCH):
             part = slice(first, first + BATCH)
-            found[part] = log_shares(predicted[part], self.heads, kind[part])
+            found[0, part] = log_shares(predicted[part], self.heads, kind[part])
         ends = np.searchsorted(kind, np.arange(len(self.heads) + 1))
         for c in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.starts) > 1)):
             own = self.targets[self.starts[c]:self.starts[c + 1]]
             for first in range(ends[c], ends[c + 1], BATCH):
                 part = slice(first, min(first + BATCH, ends[c + 1]))
-                found[part] += log_shares(predicted[part], own, word[part] - self.starts[c])
-        out = np.empty(len(word))
-        out[order] = found
-        return out
-
-    def log10(self, texts: list[np.ndarray]) -> np.ndarray:
-        """The log10 probability of each text's symbols, which end with END."""
+                found[1, part] = log_shares(predicted[part], own, word[part] - self.starts[c])
+        out = np.empty_like(found)
+        out[:, order] = found
+        return out[0], out[1]
+
+    def log10(self, texts: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text, whose symbols end with END, what ``logs`` gives for its
+        symbols, to base 10."""
         if not texts:
-            return np.empty(0)
+            return []
         word = np.concatenate(texts)
         firsts = np.cumsum([0] + [len(t) for t in texts[:-1]])
         one, two = np.append(END, word[:-1]), np.concatenate([[END, END], word[:-2]])[:len(word)]
         # Another text's END stands before a text's first symbol; a second one is set.
         two[firsts] = END
         logs = np.concatenate([self.logs(two[i:i + SCORED], one[i:i + SCORED], word[i:i + SCORED])
-                               for i in range(0, len(word), SCORED)])
-        return np.add.reduceat(logs, firsts) / np.log(10)
+                               for i in range(0, len(word), SCORED)], axis=1) / np.log(10)
+        return list(zip(np.split(logs[0], firsts[1:]), np.split(logs[1], firsts[1:])))
 
 
 def log_shares(predicted: np.ndarray, vectors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -175,31 +186,39 @@ class Trainer:
         sums = np.add.reduceat(shares, model.starts[:-1])
         self.steps, self.below = np.cumsum(sums), np.append(0, np.cumsum(shares))
         self.class_noise = np.log(NOISE_RATE * sums / sums.sum()).astype(model.words.dtype)
-        self.word_noise = np.log(OTHERS * shares / sums[model.class_of]).astype(model.words.dtype)
+        self.word_noise = np.log(NOISE_RATE * shares / sums[model.class_of]).astype(model.words.dtype)
 
     def step(self, two: np.ndarray, one: np.ndarray, word: np.ndarray) -> None:
         """Learn from words and the two before each."""
         m, n = self.model, len(word)
+        # Words of a class stand together and share their noise.
+        order = np.argsort(m.class_of[word], kind="stable")
+        two, one, word = two[order], one[order], word[order]
         predicted, kind = m.predicted(two, one), m.class_of[word]
         pull = np.zeros_like(predicted)
         learnt = []
         if len(m.heads) > 1:
             noise = np.minimum(np.searchsorted(self.steps, self.random.random(NOISE) * self.steps[-1]), len(m.heads) - 1)
-            up = 1 - chance((predicted * m.heads[kind]).sum(axis=1) - self.class_noise[kind])
+            own = m.heads[kind]
+            up = 1 - chance(np.einsum("ij,ij->i", predicted, own) - self.class_noise[kind])
             down = NOISE_RATE / NOISE * chance(predicted @ m.heads[noise].T - self.class_noise[noise])
-            pull += up[:, None] * m.heads[kind] - down @ m.heads[noise]
+            pull += up[:, None] * own - down @ m.heads[noise]
             learnt.append((2, np.append(kind, noise), np.concatenate([up[:, None] * predicted, -(down.T @ predicted)])))
-        inside = np.flatnonzero(np.diff(m.starts)[kind] > 1)
-        if len(inside):
-            first, last = m.starts[kind[inside]][:, None], m.starts[kind[inside] + 1][:, None]
-            drawn = self.below[first] + self.random.random((len(inside), OTHERS)) * (self.below[last] - self.below[first])
-            noise = np.clip(np.searchsorted(self.below, drawn, "right") - 1, first, last - 1)
-            compared = np.column_stack([word[inside], noise])
-            vectors, mine = m.targets[compared], predicted[inside]
-            up = -chance((vectors @ mine[:, :, None])[:, :, 0] - self.word_noise[compared])
-            up[:, 0] += 1
-            pull[inside] += (up[:, None, :] @ vectors)[:, 0]
-            learnt.append((3, compared.ravel(), (up[:, :, None] * mine[:, None]).reshape(-1, WIDTH + 1)))
+        starts = np.flatnonzero(np.append(True, kind[1:] != kind[:-1]))
+        first, last = m.starts[kind[starts]][:, None], m.starts[kind[starts] + 1][:, None]
+        drawn = self.below[first] + self.random.random((len(starts), OTHERS)) * (self.below[last] - self.below[first])
+        noise = np.clip(np.searchsorted(self.below, drawn, "right") - 1, first, last - 1)
+        own = m.targets[word]
+        up = 1 - chance(np.einsum("ij,ij->i", predicted, own) - self.word_noise[word])
+        changes = [up[:, None] * predicted]
+        own *= up[:, None]
+        for start, end, others in zip(starts, np.append(starts[1:], n), noise):
+            mine, vectors = predicted[start:end], m.targets[others]
+            down = NOISE_RATE / OTHERS * chance(mine @ vectors.T - self.word_noise[others])
+            own[start:end] -= down @ vectors
+            changes.append(-(down.T @ mine))
+        pull += own
+        learnt.append((3, np.append(word, noise.ravel()), np.concatenate(changes)))
         pull = pull[:, :-1]
         turns = np.concatenate([m.words[one].T @ pull, m.words[two].T @ pull])
         learnt += [(0, np.append(one, two), np.concatenate([pull @ m.turns[0].T, pull @ m.turns[1].T])),
@@ -223,40 +242,52 @@ def chance(score: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.minimum(-score, 50)))
 
 
+def code_of(word: bytes) -> int:
+    """The tail's symbol for a word."""
+    return 1 + crc32(word) % CODES
+
+
 class Vocabulary(dict):
-    """The rank of common words by frequency; -1 for others."""
+    """The rank of common words by frequency, -1 for others.  The first ``named``
+    are symbols of their own."""
+
+    def __init__(self, common: list[bytes], named: int) -> None:
+        super().__init__(zip(common, range(len(common))))
+        self.symbols = np.array([*range(1 + CODES, 1 + CODES + named), *map(code_of, common[named:]), END], np.int32)
 
     def __missing__(self, word: bytes) -> int:
         return -1
 
-    def ranks(self, text: bytes) -> tuple[list[bytes], np.ndarray]:
+    def read(self, text: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """A text's words, their ranks, and their symbols with the end of the text."""
         words = text.lower().split()
-        return words, np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-
-
-def symbols_of(ranks: np.ndarray, named: int) -> np.ndarray:
-    """Ranks as the model's symbols, with the end of the text."""
-    return np.append(np.where((ranks >= 0) & (ranks < named), ranks + 2, RARE), END)
+        ranks = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        symbols = self.symbols[np.append(ranks, -1)]
+        others = np.flatnonzero(ranks < 0)
+        symbols[others] = [code_of(words[i]) for i in others]
+        return words, ranks, symbols
 
 
 @dataclass
 class LanguageModel:
-    """A fitted model: ``counts`` (``word, n``) are stored, the rest is bounded."""
+    """A fitted model: ``counts`` (``word, n``) are stored, the rest is bounded.
+
+    ``seen`` holds, for each code, the discounted count of its words together, and
+    ``unseen`` is the share of the tail that unseen words have.
+    """
 
     counts: DataFrame
     common: list[bytes]
     common_counts: np.ndarray
+    named: int
     texts: int
     tokens: int
     types: int
     discount: float
+    seen: np.ndarray
+    unseen: float
     net: Bilinear
 
-    @property
-    def named(self) -> int:
-        """How many of the common words the model knows by name."""
-        return len(self.net.words) - 2
-
 
 def fit(docs: DataFrame, rounds: int = 2) -> LanguageModel:
     """Learn from all texts of ``docs``.  Each round takes its part of the
@@ -264,22 +295,29 @@ def fit(docs: DataFrame, rounds: int = 2) -> LanguageModel:
     texts = docs.select(F.coalesce(quoted("text"), F.lit("")).cast("binary").alias("text"))
     counts = materialize(word_counts(texts), "word-counts")
     n_texts = texts.count()
-    words, types, once, twice, n_named = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2),
-        F.count_if(F.col("n") >= NAMED_COUNT)).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(max(COMMON, n_named)).toArrow()
+    by_code = counts.groupBy((F.crc32("word") % CODES).alias("code")).agg(
+        F.sum("n"), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).collect()
+    totals = np.zeros((CODES, 4), np.int64)
+    for code, *sums in by_code:
+        totals[code] = sums
+    words, types, once, twice = map(int, totals.sum(axis=0))
+    discount = once / (once + 2 * twice) if once and twice else 0.5
+    top = counts.orderBy(F.desc("n"), "word").limit(COMMON).toArrow()
     common, common_counts = top["word"].to_pylist(), top["n"].to_numpy()
-    named = common_counts[:n_named]
-    share = np.full(2 + n_named, 0.5)
-    share[[END, RARE]] += n_texts, words - named.sum()
-    share[2:] += named
+    named = min(NAMED, int((common_counts >= NAMED_COUNT).sum()))
+    tail = totals[:, :2].copy()
+    np.subtract.at(tail, [code_of(word) - 1 for word in common[:named]],
+                   np.column_stack([common_counts[:named], np.ones(named, np.int64)]))
+    tail_words, tail_types = map(int, tail.sum(axis=0))
+    share = np.concatenate([[n_texts], tail[:, 0], common_counts[:named]]) + 0.5
     share /= share.sum()
-    net = Bilinear.start(share, classes=int(np.ceil(np.sqrt(len(share)))))
+    net = Bilinear.start(share, classes=int(np.ceil(np.sqrt(named + 1))), codes=CODES)
     for part in range(rounds):
         mine = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == part)
-        net = _trained(mine, net, share, common[:n_named])
-    return LanguageModel(counts, common, common_counts, n_texts, words + n_texts, types + (n_texts > 0),
-                         once / (once + 2 * twice) if once and twice else 0.5, net)
+        net = _trained(mine, net, share, common[:named])
+    return LanguageModel(counts, common, common_counts, named, n_texts, words + n_texts, types + (n_texts > 0),
+                         discount, tail[:, 0] - discount * tail[:, 1],
+                         discount * tail_types / tail_words if tail_words else 1.0, net)
 
 
 def _trained(texts: DataFrame, net: Bilinear, shares: np.ndarray, named: list[bytes]) -> Bilinear:
@@ -289,11 +327,11 @@ def _trained(texts: DataFrame, net: Bilinear, shares: np.ndarray, named: list[by
         net, shares, named = start.value
         own = net.copy()
         trainer = Trainer(own, shares, seed=5)
-        vocabulary = Vocabulary(zip(named, range(len(named))))
+        vocabulary = Vocabulary(named, len(named))
         waiting, size = [], 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                symbols = np.concatenate([[END, END], symbols_of(vocabulary.ranks(text)[1], len(named))])
+                symbols = np.concatenate([[END, END], vocabulary.read(text)[2]])
                 waiting.append(np.stack([symbols[:-2], symbols[1:-1], symbols[2:]]))
                 size += len(symbols) - 2
                 if size >= BATCH:
@@ -338,7 +376,7 @@ def _trained(texts: DataFrame, net: Bilinear, shares: np.ndarray, named: list[by
     return net
 
 
-_LOADED: dict[int, tuple] = {}
+_LOADED: dict[str, tuple] = {}
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -349,57 +387,60 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     * ``unigram``: the sum of log10((c + 0.5) / (N + 0.5 (V + 1))) over them,
     * ``score``: the model's log10 probability of the text.
 
-    An unseen word counts as one word more that the vocabulary has.  A null text
-    counts as empty and consists of its end.
+    All unseen words count as one word more that the vocabulary has.  A null text
+    counts as empty and consists of its end.  Columns of ``docs`` with these names are
+    replaced.
     """
-    rare_types = max(0, model.types - 1 - model.named)
-    rare_tokens = max(1.0, float(model.tokens - model.texts - model.common_counts[:model.named].sum()))
-    unseen = log10(max(model.discount * rare_types, 0.5) / rare_tokens)
     total = log10(model.tokens + 0.5 * (model.types + 1))
-    shared = sent((model.common, model.common_counts, model.discount, model.net, log10(model.texts + 0.5)))
-    kind = pa.struct({"n_tokens": pa.int64(), "n_common": pa.int64(), "n_rare": pa.int64(), "plain": pa.float64(),
-                      "net": pa.float64(), "rare": pa.float64(),
-                      "others": pa.list_(pa.struct({"word": pa.binary(), "times": pa.int64()}))})
+    # What the tail's seen words have together, and each code's part of it per count.
+    per_count = log10(max(1 - model.unseen, 1e-9)) - np.log10(np.maximum(model.seen, 1e-9))
+    key = uuid.uuid4().hex
+    shared = sent((model.common, model.common_counts, model.named, model.discount, per_count, model.net,
+                   log10(model.texts + 0.5)))
+    kind = pa.struct({"n_tokens": pa.int64(), "n_common": pa.int64(), "plain": pa.float64(), "net": pa.float64(),
+                      "others": pa.list_(pa.struct({"word": pa.binary(), "times": pa.int64(), "code": pa.float64()}))})
 
     def scored(texts: pa.Array) -> pa.Array:
-        key = id(shared.value)
         if key not in _LOADED:
-            common, counts, discount, net, end = shared.value
-            named = np.arange(len(counts)) < len(net.words) - 2
+            common, counts, named, discount, per_count, net, end = shared.value
+            vocabulary = Vocabulary(common, named)
+            within = np.log10(counts - discount)
+            within[named:] += per_count[vocabulary.symbols[named:-1] - 1]
+            within[:named] = 0
             _LOADED.clear()
-            _LOADED[key] = (Vocabulary(zip(common, range(len(common)))), np.log10(counts + 0.5),
-                            np.where(named, 0.0, np.log10(counts - discount)), net, end)
-        vocabulary, plain, rare, net, end = _LOADED[key]
-        rows, all_symbols, named = [], [], len(net.words) - 2
-        for text in texts.to_pylist():
-            words, ranks = vocabulary.ranks(text)
-            symbols, known = symbols_of(ranks, named), ranks[ranks >= 0]
-            all_symbols.append(symbols.astype(np.int32))
-            others = Counter(words[i] for i in np.flatnonzero(ranks < 0))
-            rows.append({"n_tokens": len(symbols), "n_common": len(known) + 1,
-                         "n_rare": int((symbols == RARE).sum()), "plain": float(plain[known].sum()) + end,
-                         "rare": float(rare[known].sum()),
-                         "others": [{"word": w, "times": n} for w, n in others.items()]})
-        for row, value in zip(rows, net.log10(all_symbols)):
-            row["net"] = float(value)
+            _LOADED[key] = vocabulary, np.log10(counts + 0.5), within, per_count, net, end
+        vocabulary, plain, within, per_count, net, end = _LOADED[key]
+        read = [vocabulary.read(text) for text in texts.to_pylist()]
+        rows = []
+        for (words, ranks, symbols), (classes, inner) in zip(read, net.log10([symbols for *_, symbols in read])):
+            known, uncommon = ranks[ranks >= 0], np.flatnonzero(ranks < 0)
+            others: defaultdict[bytes, list] = defaultdict(lambda: [0, 0.0])
+            for i, value in zip(uncommon, inner[uncommon] + per_count[symbols[uncommon] - 1]):
+                entry = others[words[i]]
+                entry[0] += 1
+                entry[1] += value
+            rows.append({"n_tokens": len(symbols), "n_common": len(known) + 1, "plain": float(plain[known].sum()) + end,
+                         "net": float(classes.sum() + inner.sum() - inner[uncommon].sum() + within[known].sum()),
+                         "others": [{"word": w, "times": n, "code": code} for w, (n, code) in others.items()]})
         return pa.array(rows, kind)
 
-    measure = F.arrow_udf(scored, "n_tokens bigint, n_common bigint, n_rare bigint, plain double, net double, "
-                                  "rare double, others array<struct<word:binary,times:bigint>>")
-    own = [quoted(c) for c in docs.columns if c != "text"]
-    rows = materialize(docs.select(*own, F.monotonically_increasing_id().alias("scored_row"),
+    measure = F.arrow_udf(scored, "n_tokens bigint, n_common bigint, plain double, net double, "
+                                  "others array<struct<word:binary,times:bigint,code:double>>")
+    slim = docs.select(*[quoted(c) for c in docs.columns if c != "text"])
+    rows = materialize(docs.select(packed(slim).alias("doc"), F.monotonically_increasing_id().alias("scored_row"),
                                    measure(F.coalesce(quoted("text"), F.lit("")).cast("binary")).alias("scored")),
                        "scored")
+    seen = F.col("n").isNotNull()
     others = (rows.select("scored_row", F.inline("scored.others")).join(model.counts, "word", "left")
               .groupBy("scored_row").agg(
-                  F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("found"),
+                  F.sum(F.when(seen, F.col("times")).otherwise(0)).alias("found"),
                   F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("plain"),
-                  F.sum(F.col("times") * F.coalesce(F.log10(F.col("n") - model.discount) - log10(rare_tokens),
-                                                    F.lit(unseen))).alias("rare")))
+                  F.sum(F.when(seen, F.col("code") + F.col("times") * F.log10(F.col("n") - model.discount))
+                        .otherwise(F.col("times") * log10(max(model.unseen, 1e-9)))).alias("within")))
     or_none = lambda name: F.coalesce(F.col(name), F.lit(0))
     s = lambda name: F.col("scored." + name)
-    named_rare = s("n_rare") - (s("n_tokens") - s("n_common"))
     return (rows.join(others, "scored_row", "left")
-            .select(*own, s("n_tokens").alias("n_tokens"), (s("n_common") + or_none("found")).alias("n_known"),
+            .select("doc", s("n_tokens").alias("n_tokens"), (s("n_common") + or_none("found")).alias("n_known"),
                     (s("plain") + or_none("plain") - s("n_tokens") * total).alias("unigram"),
-                    (s("net") + s("rare") - named_rare * log10(rare_tokens) + or_none("rare")).alias("score")))
+                    (s("net") + or_none("within")).alias("score"))
+            .select(*unpacked(slim, "doc", ["n_tokens", "n_known", "unigram", "score"])))

@@ -6,6 +6,7 @@ All texts, slurs included, are made up for the tests.
 from __future__ import annotations
 
 import itertools
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -286,17 +287,45 @@ def test_bilinear_model_is_normalised():
     assert everything.sum() == pytest.approx(1) and everything[4] > 0.1
 
 
-def test_every_frequent_word_has_its_name_and_its_probability(spark, tmp_path):
+def test_symbols_of_the_model_share_all_probability(spark, tmp_path):
     """More frequent words than one class holds, each followed by the next."""
     chain = " ".join(f"w{i}" for i in range(3000))
     spark.createDataFrame([(i, chain) for i in range(12)], "doc_id long, text string").write.parquet(str(tmp_path / "d"))
     model = bilinear.fit(spark.read.parquet(str(tmp_path / "d")))
     net = model.net
     assert model.named == 3000 and len(net.heads) > 50
-    every = np.arange(3002)
-    assert np.exp(net.logs(every * 0 + 7, every * 0 + 2500, every)).sum() == pytest.approx(1, abs=1e-3)
+    every = np.arange(1 + bilinear.CODES + 3000)
+    assert np.exp(sum(net.logs(every * 0 + 7, every * 0 + 2500, every))).sum() == pytest.approx(1, abs=1e-3)
     texts = [np.array([5, 2900, 0]), np.array([0]), np.array([8, 0])]
-    assert net.log10(texts) == pytest.approx([net.log10([t])[0] for t in texts], abs=1e-4)
+    for text, found in zip(texts, net.log10(texts)):
+        assert np.array(found) == pytest.approx(np.array(net.log10([text])[0]), abs=1e-4)
+
+
+def test_words_share_all_probability_under_the_language_model(spark, tmp_path, monkeypatch):
+    """One-word texts with every seen word, an unseen one and none, which add up to
+    the chance of any first word or end.  Words come from the named, the common and
+    the looked-up ones."""
+    monkeypatch.setattr(bilinear, "COMMON", 40)
+    # Enough rare words to fill every code of the tail.
+    texts = [prose(i) for i in range(8)] + ["often seen " * 20, " ".join(f"rare{i}" for i in range(4000))]
+    spark.createDataFrame(enumerate(texts), "doc_id long, text string").write.parquet(str(tmp_path / "d"))
+    model = bilinear.fit(spark.read.parquet(str(tmp_path / "d")))
+    seen = Counter(" ".join(texts).split())
+    assert 0 < model.named < 40 < len(seen)
+    rows = [(w, n, w) for w, n in seen.items()] + [("unheard", 0, "unheard"), ("", 0, None)]
+    asked = spark.createDataFrame(rows, "word string, found long, text string")
+    scored = {r.word: r for r in bilinear.score(asked, model).collect()}
+    # The end after a word has its own price, which the network gives.
+    vocabulary = bilinear.Vocabulary(model.common, model.named)
+    alone = {w: r.score - (model.net.log10([vocabulary.read(w.encode())[2]])[0][0][-1] if w else 0)
+             for w, r in scored.items()}
+    assert sum(10 ** value for value in alone.values()) == pytest.approx(1, abs=1e-3)
+    tokens = sum(seen.values()) + len(texts)
+    price = lambda c: math.log10((c + 0.5) / (tokens + 0.5 * (len(seen) + 2)))
+    for word, n, _ in rows:
+        ends = price(len(texts))
+        assert scored[word].unigram == pytest.approx(price(n) + ends if word else ends)
+        assert (scored[word].n_tokens, scored[word].n_known) == ((2, 1 + (n > 0)) if word else (1, 1))
 
 
 def test_toxicity_sees_through_disguise(spark, tmp_path):

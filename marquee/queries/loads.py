@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.plans.etl import parquet_targets, ratings_for_load, report_frame, run_etl as etl
 from marquee.plans.refresh import merge_user_ratings, merged_counts
 from marquee.queries.common import metadata, ratings, wiki
+from marquee.queries.matching_reports import movies_core_table
 from marquee.queries.ratings_reports import RATING_VALUE_COUNTS_SQL
-from marquee.session import new_work_dir
+from marquee.session import materialize, new_work_dir
 from marquee.sinks.tables import LoadReport, TableTarget, load_table, read_target
 from marquee.sinks.versions import current_version
 from marquee.sources.catalog import (FILM_RATINGS, LATER_RATINGS, RATINGS_SCHEMA, read_film_ratings,
                                      table_path)
+from marquee.streaming.charts import current_charts, start_monthly_charts
 from marquee.streaming.ratings_stream import (rating_file_stream, start_rating_counts,
                                               start_ratings_load)
 
@@ -139,3 +141,25 @@ def stream_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_RATING_COUNTS_SQL = RATING_VALUE_COUNTS_SQL
+
+
+def monthly_film_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most rated films of each month, after the rating log and the later
+    files have been read as one stream.  Only films of the film table count."""
+    work = new_work_dir(spark, "monthly-charts")
+    films = materialize(movies_core_table(spark, data_dir).select("kaggle_id").distinct(), "chart-films")
+    stream = rating_file_stream(spark, f"{data_dir}/{{{','.join((FILM_RATINGS, *LATER_RATINGS))}}}.parquet*")
+    start_monthly_charts(stream, films, work + "/charts", work + "/checkpoint").awaitTermination()
+    return current_charts(spark, work + "/charts")
+
+
+# Reads the film table's ids from a table ``films (kaggle_id)``.
+MONTHLY_FILM_CHARTS_SQL = """
+WITH log AS (
+  SELECT * FROM film_ratings UNION ALL SELECT * FROM new_ratings_1
+  UNION ALL SELECT * FROM new_ratings_2 UNION ALL SELECT * FROM new_ratings_3)
+SELECT CAST(date_trunc('month', make_timestamp(timestamp * 1000000)) AS DATE) AS month,
+       row_number() OVER (PARTITION BY month ORDER BY count(*) DESC, movieId) AS rank,
+       movieId AS kaggle_id, count(*) AS ratings, avg(rating) AS mean_rating
+FROM log WHERE userId IS NOT NULL AND rating IS NOT NULL AND movieId IN (SELECT kaggle_id FROM films)
+GROUP BY month, movieId QUALIFY rank <= 10"""

@@ -15,9 +15,12 @@ from marquee.operators.profile import (approx_quantiles, describe_numeric, histo
 from marquee.operators.rows import sample_rows
 from marquee.operators.ratings import pivot_counts, rating_value_counts as count_ratings, unrated
 from marquee.plans.metadata import non_adult
+from marquee.plans import similar
 from marquee.plans.movies import rating_counts, with_rating_counts
+from marquee.plans.refresh import newest
 from marquee.queries.common import metadata, ratings
-from marquee.sources.catalog import RATINGS_SCHEMA
+from marquee.queries.matching_reports import movies_core_table
+from marquee.sources.catalog import LATER_RATINGS, RATINGS_SCHEMA, read_film_ratings
 
 HISTOGRAM_BINS = 10
 SAMPLE_ROWS = 5
@@ -139,3 +142,34 @@ WHERE adult = 'False' AND NOT EXISTS (
 def ratings_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A few rating rows drawn at random without replacement."""
     return sample_rows(ratings(spark, data_dir), SAMPLE_ROWS, SAMPLE_SEED)
+
+
+def similar_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each film of the film table, the ten films most liked by the same users.  A
+    user likes a film whose current rating, over all files, is 4 or more."""
+    films = movies_core_table(spark, data_dir).select(F.col("kaggle_id").alias("movieId")).distinct()
+    current = newest(read_film_ratings(spark, data_dir, LATER_RATINGS))
+    return similar.similar_films(current.where("rating >= 4").join(films, "movieId", "left_semi"))
+
+
+# Reads the film table's ids from a table ``films (kaggle_id)``.
+SIMILAR_FILMS_SQL = """
+WITH log AS (
+  SELECT * FROM film_ratings UNION ALL SELECT * FROM new_ratings_1
+  UNION ALL SELECT * FROM new_ratings_2 UNION ALL SELECT * FROM new_ratings_3),
+likes AS (
+  SELECT userId, movieId FROM log
+  WHERE userId IS NOT NULL AND rating IS NOT NULL AND movieId IN (SELECT kaggle_id FROM films)
+  GROUP BY userId, movieId HAVING max((timestamp, rating))[2] >= 4),
+users AS (SELECT movieId, count(*) AS n FROM likes GROUP BY movieId),
+pairs AS (
+  SELECT a.movieId AS film, b.movieId AS other, count(*) AS common_users
+  FROM likes a JOIN likes b ON a.userId = b.userId AND a.movieId <> b.movieId
+  GROUP BY 1, 2 HAVING count(*) >= 5),
+compared AS (
+  SELECT *, common_users / (f.n + o.n - common_users) AS similarity
+  FROM pairs JOIN users f ON f.movieId = film JOIN users o ON o.movieId = other)
+SELECT film AS kaggle_id, row_number() OVER (
+         PARTITION BY film ORDER BY similarity DESC, common_users DESC, other) AS rank,
+       other AS similar_id, common_users, similarity
+FROM compared QUALIFY rank <= 10"""

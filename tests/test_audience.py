@@ -35,6 +35,14 @@ def test_likes_are_paired_over_several_blocks(spark, monkeypatch):
     assert similar.similar_films(spark.createDataFrame([], "userId long, movieId long")).count() == 0
 
 
+def test_likes_of_few_films_stay_in_one_row(spark):
+    """However many films there are; only the user with very many likes has several rows."""
+    rows = [(u, u * 20 + f) for u in range(50) for f in range(20)] + [(99, f) for f in range(2 * similar.BLOCK)]
+    found = similar.paired_blocks(spark.createDataFrame(rows, "userId long, movieId long")).collect()
+    assert sorted(r.userId for r in found) == [*range(50), 99, 99, 99]
+    assert all(sorted(r.films) == sorted(r.others) == [r.userId * 20 + f for f in range(20)] for r in found if r.userId < 50)
+
+
 def test_charts_follow_late_ratings_and_restarts(spark, tmp_path):
     """The second file holds a late rating that changes January's order; an empty
     start between the files changes nothing."""

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.rows import packed, quoted, sent, unpacked
+from marquee.llm.rows import in_slices, packed, quoted, sent, unpacked
 from marquee.session import materialize
 
 #: Words that are symbols of their own at most, and how often each comes at least.
@@ -424,7 +424,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
                          "others": [{"word": w, "times": n, "code": code} for w, (n, code) in others.items()]})
         return pa.array(rows, kind)
 
-    measure = F.arrow_udf(scored, "n_tokens bigint, n_common bigint, plain double, net double, "
+    measure = F.arrow_udf(in_slices(scored), "n_tokens bigint, n_common bigint, plain double, net double, "
                                   "others array<struct<word:binary,times:bigint,code:double>>")
     slim = docs.select(*[quoted(c) for c in docs.columns if c != "text"])
     rows = materialize(docs.select(packed(slim).alias("doc"), F.monotonically_increasing_id().alias("scored_row"),

@@ -12,6 +12,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -328,6 +329,18 @@ def test_words_share_all_probability_under_the_language_model(spark, tmp_path, m
         assert (scored[word].n_tokens, scored[word].n_known) == ((2, 1 + (n > 0)) if word else (1, 1))
 
 
+def test_texts_are_scored_a_few_at_a_time(spark, monkeypatch):
+    """A worker's memory must not grow with the rows of an Arrow batch."""
+    docs = spark.createDataFrame([(i, prose(i)) for i in range(20)], "doc_id long, text string")
+    model, made, sizes = bilinear.fit(docs), [], []
+    udf, log10 = bilinear.F.arrow_udf, bilinear.Bilinear.log10
+    monkeypatch.setattr(bilinear.F, "arrow_udf", lambda f, kind: made.append(f) or udf(f, kind))
+    bilinear.score(docs, model)
+    monkeypatch.setattr(bilinear.Bilinear, "log10", lambda net, texts: sizes.append(len(texts)) or log10(net, texts))
+    assert len(made[0](pa.array([b"some words"] * 1200))) == 1200
+    assert sum(sizes) == 1200 and max(sizes) <= 500
+
+
 def test_toxicity_sees_through_disguise(spark, tmp_path):
     """Made-up slurs; held-out texts spell them in disguise."""
     rows = [(i, prose(i) + (" you are a blorfing snargle" if i % 3 == 0 else ""), int(i % 3 == 0))

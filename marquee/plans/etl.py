@@ -36,9 +36,10 @@ def run_etl(wiki_records: DataFrame, metadata: DataFrame, ratings: DataFrame,
     """Transform the sources and load the three tables named in ``targets``
     (keys ``movies``, ``ratings``, ``movies_with_ratings``).
 
-    The film table, the ratings load and the rating counts do not depend on
-    each other, so they run as concurrent Spark jobs; the enriched table is
-    then built from the stored film table and the stored counts.
+    The film table does not depend on the ratings, so both load as concurrent
+    Spark jobs.  Ratings are counted from their new table unless it is in a database, so
+    that a raw log is parsed once; the enriched table is then built from the stored
+    film table and the stored counts.
     """
     spark = wiki_records.sparkSession
     if mode in ("error", "errorifexists"):
@@ -49,13 +50,15 @@ def run_etl(wiki_records: DataFrame, metadata: DataFrame, ratings: DataFrame,
     if mode == "overwrite":
         targets = {name: t if t.jdbc_url else beside(t, "new") for name, t in targets.items()}
     movies = movies_table(wiki_records, metadata)
-    with ThreadPoolExecutor(max_workers=3) as pool:
+    with ThreadPoolExecutor(max_workers=2) as pool:
         movies_load = pool.submit(load_table, movies, targets["movies"], mode)
         ratings_load = pool.submit(load_table, ratings_for_load(ratings), targets["ratings"],
                                    mode)
-        counting = pool.submit(rating_counts, ratings)
-        reports = [movies_load.result(), ratings_load.result()]
-        counts, values = counting.result()
+        ratings_report = ratings_load.result()
+        # With other modes the table may hold earlier ratings too.
+        stored_alone = mode in ("error", "errorifexists", "overwrite") and not targets["ratings"].jdbc_url
+        counts, values = rating_counts(read_target(spark, targets["ratings"]) if stored_alone else ratings)
+        reports = [movies_load.result(), ratings_report]
     # Build the enriched table from the stored film table instead of
     # recomputing the join.
     if targets["movies"].jdbc_url:

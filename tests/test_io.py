@@ -121,6 +121,19 @@ def test_run_etl_then_refresh(spark, sf001):
     assert enriched.columns[-1] == "rating_5_0"
 
 
+def test_etl_reads_the_rating_log_once(spark, sf001):
+    from marquee.queries.common import metadata, ratings, wiki
+    log, read = ratings(spark, sf001), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    run_etl(wiki(spark, sf001), metadata(spark, sf001), log.mapInArrow(counted, log.schema), parquet_targets(_scratch() + "/t"))
+    assert read.value == log.count()
+
+
 def _write_ratings(spark, folder, name, rows):
     (spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long")
      .coalesce(1).write.mode("append").parquet(os.path.join(folder, name)))

@@ -20,6 +20,7 @@ from marquee.operators.records import FIELDS, filter_key_presence, parse_records
 from marquee.plans.movies import kept_pairs, matched_pairs, metadata_side, wiki_side
 from marquee.plans.wiki import (DIRECTOR_KEYS, EPISODES_KEY, film_records, release_date_text,
                                 with_imdb_id)
+from marquee.session import materialize
 
 #: Credit fields of the film table that name people.
 PEOPLE_FIELDS = ["director", "producers", "writers", "starring", "cinematography", "editors",
@@ -120,14 +121,16 @@ def link_by_title(records: DataFrame, metadata: DataFrame) -> DataFrame:
     """
     lost = record_outcomes(records, metadata).where("outcome not in ('loaded', 'duplicate')").select("pos", "outcome")
     films = filter_key_presence(parse_records(records), any_of=DIRECTOR_KEYS, none_of=[EPISODES_KEY])
-    wiki = films.select("pos", composed(json_string(F.col(FIELDS)["title"])).alias("title"),
-                        release_date_text(F.col(FIELDS)).alias("released"))
+    # Stored, since filters on titles would compose them again.
+    wiki = materialize(films.select("pos", composed(json_string(F.col(FIELDS)["title"])).alias("title"),
+                                    release_date_text(F.col(FIELDS)).alias("released")), "wiki-titles")
     wiki = (wiki.select("pos", comparable_title(F.col("title")).alias("title"),
                         F.year(parse_release_date(F.col("released"))).alias("year")).join(lost, "pos"))
     meta = metadata_side(metadata, ["imdb_id", "id", "title", "release_date"])
     loaded = kept_pairs(wiki_side(records, ["release_date"]), meta.drop("title")).select("kaggle_id")
-    free = (meta.join(loaded, "kaggle_id", "left_anti")
-            .select("kaggle_id", composed(F.col("title")).alias("title"), F.year("release_date").alias("year"))
+    free = (materialize(meta.join(loaded, "kaggle_id", "left_anti")
+                        .select("kaggle_id", composed(F.col("title")).alias("title"), F.year("release_date").alias("year")),
+                        "free-titles")
             .select("kaggle_id", comparable_title(F.col("title")).alias("title"), "year").distinct())
     return (wiki.join(free, ["title", "year"]).groupBy("pos", "outcome")
             .agg(F.min("kaggle_id").alias("kaggle_id"), F.max("kaggle_id").alias("other"))

@@ -19,6 +19,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ STOPS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
 #: Bytes of text that are hashed at a time.
 SLICE = 2_000_000
+#: Counted texts that a task holds to add up equal ones before it hands them on.
+HELD = 300_000
 #: Bits of the filter of frequent fingerprints: 16 for each, within these bounds.
 #: A full filter lets more through, which costs time and no phrases.
 LEAST_BITS, MOST_BITS = 2 ** 20, 2 ** 29
@@ -77,6 +80,14 @@ class Slice:
         first = first[self.piece[first] == self.piece[first + size - 1]]
         return first, run_hashes(self.words, first, first + size, WORD_BASE) ^ np.uint64(self.seed)
 
+    def numbered(self) -> tuple[np.ndarray, pa.Array]:
+        """A number for each word, the same for equal ones, and the different words in its order."""
+        ends = np.append(0, np.cumsum(self.stops - self.starts)).astype(np.int32)
+        letters = self.text.translate(None, BLANKS + STOPS)
+        words = pa.Array.from_buffers(pa.binary(), len(self.starts), [None, pa.py_buffer(ends), pa.py_buffer(letters)])
+        found = words.dictionary_encode()
+        return found.indices.to_numpy().astype(np.int64), found.dictionary
+
 
 def slices(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[tuple[str, Slice]]:
     """The texts of each language in slices, each with ``reach`` words more."""
@@ -120,6 +131,23 @@ def frequent_filter(frequent: DataFrame) -> Filter:
     return Filter(bits.view(np.uint64))
 
 
+def added_up(counts: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """The counts in the last column, added up where all others are equal, some tables at a time."""
+    def together() -> list[pa.RecordBatch]:
+        *keys, n = held[0].column_names
+        sums = pa.concat_tables(held).group_by(keys, use_threads=False).aggregate([(n, "sum")])
+        return sums.select([*keys, n + "_sum"]).rename_columns([*keys, n]).to_batches()
+
+    held: list[pa.Table] = []
+    for table in counts:
+        held.append(table)
+        if sum(map(len, held)) >= HELD:
+            yield from together()
+            held = []
+    if held:
+        yield from together()
+
+
 def count_fingerprints(texts: DataFrame, size: int, shorter: Broadcast) -> DataFrame:
     """``fingerprint, n`` of the runs of ``size`` words in which all shorter runs
     may be frequent."""
@@ -141,26 +169,26 @@ def count_fingerprints(texts: DataFrame, size: int, shorter: Broadcast) -> DataF
 def count_texts(texts: DataFrame, filters: Broadcast) -> DataFrame:
     """``lang, phrase, size, f``: the runs of words that pass the filters, counted
     by their text.  The empty phrase counts all words."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for language, part in slices(batches, len(filters.value) - 1):
-            words = part.text.translate(TO_BLANK).split()
-            numbers: dict[bytes, int] = {}
-            ids = np.array([numbers.setdefault(word, len(numbers)) for word in words], np.int64)
-            runs, rows = np.zeros(len(ids), np.int64), [("", 0, part.own)]
+            ids, words = part.numbered()
+            runs, names = np.zeros(len(ids), np.int64), 1
+            found = [(pa.array([""]), 0, np.array([part.own]))]
             for size, frequent in enumerate(filters.value, 1):
                 # A run is named by the run without its last word, and that word.
-                runs = runs[:len(ids) - size + 1] * len(numbers) + ids[size - 1:]
-                first, found = part.phrases(size)
-                first = first[frequent.holds(found)]
+                if names * len(words) >= 2 ** 63:
+                    runs, names = np.unique(runs, return_inverse=True)[1], len(runs)
+                runs, names = runs[:max(0, len(ids) - size + 1)] * len(words) + ids[size - 1:], names * len(words)
+                first, fingerprints = part.phrases(size)
+                first = first[frequent.holds(fingerprints)]
                 _, at, n = np.unique(runs[first], return_index=True, return_counts=True)
-                rows += [(b" ".join(words[i:i + size]).decode(), size, k)
-                         for i, k in zip(first[at].tolist(), n.tolist())]
-                runs = np.unique(runs, return_inverse=True)[1]
-            phrases, sizes, n = zip(*rows)
-            yield pa.record_batch({"lang": pa.array([language] * len(rows)), "phrase": pa.array(phrases),
-                                   "size": pa.array(sizes, pa.int32()), "f": pa.array(n, pa.int64())})
-
-    return (texts.mapInArrow(count, "lang string, phrase string, size int, f long")
+                phrase = pc.binary_join_element_wise(*[words.take(pa.array(ids[first[at] + i])) for i in range(size)], b" ")
+                found.append((phrase.cast(pa.string()), size, n))
+            for phrase, size, n in found:
+                yield pa.table({"lang": pa.repeat(language, len(n)), "phrase": phrase,
+                                "size": pa.repeat(pa.scalar(size, pa.int32()), len(n)), "f": n.astype(np.int64)})
+
+    return (texts.mapInArrow(lambda batches: added_up(count(batches)), "lang string, phrase string, size int, f long")
             .groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")))
 
 

@@ -90,3 +90,10 @@ def test_phrases_that_share_a_fingerprint_are_told_apart(spark, monkeypatch):
     docs = spark.createDataFrame(ODD * 2, "lang string, text string")
     found = phrases.collocations(docs, min_count=3, top=5)
     assert set(map(tuple, found.collect())) == plain_collocations(ODD * 2, 3, 5)
+
+
+def test_a_task_hands_on_each_phrase_once():
+    """However many slices hold it."""
+    counts = pa.table({"lang": ["en", "en"], "phrase": ["a b", "b"], "f": [1, 2]})
+    found = [row for batch in phrases.added_up(iter([counts] * 3)) for row in batch.to_pylist()]
+    assert sorted(map(str, found)) == [str({"lang": "en", "phrase": p, "f": n}) for p, n in (("a b", 3), ("b", 6))]

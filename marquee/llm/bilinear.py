@@ -210,15 +210,20 @@ class Trainer:
         noise = np.clip(np.searchsorted(self.below, drawn, "right") - 1, first, last - 1)
         own = m.targets[word]
         up = 1 - chance(np.einsum("ij,ij->i", predicted, own) - self.word_noise[word])
-        changes = [up[:, None] * predicted]
         own *= up[:, None]
-        for start, end, others in zip(starts, np.append(starts[1:], n), noise):
-            mine, vectors = predicted[start:end], m.targets[others]
-            down = NOISE_RATE / OTHERS * chance(mine @ vectors.T - self.word_noise[others])
-            own[start:end] -= down @ vectors
-            changes.append(-(down.T @ mine))
+        vectors, scores = m.targets[noise], np.empty((n, OTHERS), predicted.dtype)
+        groups = [slice(*ends) for ends in zip(starts.tolist(), [*starts[1:].tolist(), n])]
+        for group, others in zip(groups, vectors):
+            np.matmul(predicted[group], others.T, out=scores[group])
+        scores -= np.repeat(self.word_noise[noise], np.diff(np.append(starts, n)), axis=0)
+        down = NOISE_RATE / OTHERS * chance(scores)
+        push = np.empty_like(vectors)
+        for group, others, away in zip(groups, vectors, push):
+            own[group] -= down[group] @ others
+            np.matmul(down[group].T, predicted[group], out=away)
         pull += own
-        learnt.append((3, np.append(word, noise.ravel()), np.concatenate(changes)))
+        learnt.append((3, np.append(word, noise.ravel()),
+                       np.concatenate([up[:, None] * predicted, -push.reshape(-1, WIDTH + 1)])))
         pull = pull[:, :-1]
         turns = np.concatenate([m.words[one].T @ pull, m.words[two].T @ pull])
         learnt += [(0, np.append(one, two), np.concatenate([pull @ m.turns[0].T, pull @ m.turns[1].T])),

@@ -288,6 +288,16 @@ def test_bilinear_model_is_normalised():
     assert everything.sum() == pytest.approx(1) and everything[4] > 0.1
 
 
+def test_a_step_weighs_the_noise_of_all_classes_at_once(monkeypatch):
+    """Made-up words of twenty classes."""
+    weighed, chance = [], bilinear.chance
+    monkeypatch.setattr(bilinear, "chance", lambda score: weighed.append(score.shape) or chance(score))
+    shares = np.full(200, 1 / 200)
+    two, one, word = np.random.default_rng(1).integers(0, 200, (3, 1000))
+    bilinear.Trainer(bilinear.Bilinear.start(shares, classes=20), shares, seed=5).step(two, one, word)
+    assert weighed == [(1000,), (1000, bilinear.NOISE), (1000,), (1000, bilinear.OTHERS)]
+
+
 def test_symbols_of_the_model_share_all_probability(spark, tmp_path):
     """More frequent words than one class holds, each followed by the next."""
     chain = " ".join(f"w{i}" for i in range(3000))

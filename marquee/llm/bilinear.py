@@ -22,6 +22,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import repeat
 from math import log10
 from zlib import crc32
 
@@ -125,17 +126,23 @@ class Bilinear:
         total = np.log(np.exp(near - top_near) @ np.exp(far - top_far).T)
         return near, far, total + top_near + top_far.T
 
+    @cached_property
+    def turned(self) -> np.ndarray:
+        """What each word adds to the prediction, by distance, once the model is trained."""
+        return self.words @ self.turns
+
     def predicted(self, two: np.ndarray, one: np.ndarray) -> np.ndarray:
         """The vector that each pair of words lets expect, and 1 for the bias."""
         out = np.ones((len(one), WIDTH + 1), self.words.dtype)
-        out[:, :-1] = self.words[one] @ self.turns[0] + self.words[two] @ self.turns[1]
+        near, far = self.turned
+        np.add(near.take(one, axis=0), far.take(two, axis=0), out=out[:, :-1])
         return out
 
     def logs(self, two: np.ndarray, one: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The logarithms of two probabilities after the two words before: that of
         each word's class, and the word's own within the class."""
         kind = self.class_of[word]
-        order = np.argsort(kind, kind="stable")
+        order = np.argsort(kind.astype(np.uint16), kind="stable")
         predicted, word, kind = self.predicted(two[order], one[order]), word[order], kind[order]
         found = np.zeros((2, len(word)))
         for first in range(0, len(word), BATCH):
@@ -169,9 +176,13 @@ class Bilinear:
 def log_shares(predicted: np.ndarray, vectors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Logarithms of the softmax over ``vectors`` at the ``chosen`` ones."""
     scores = predicted @ vectors.T
-    scores -= scores.max(axis=1, keepdims=True)
     own = scores[np.arange(len(chosen)), chosen]
-    return own - np.log(np.exp(scores, out=scores).sum(axis=1))
+    # Scores are mostly near zero; only large ones need each row's maximum taken off first.
+    if max(scores.max(), -scores.min()) > 60:
+        most = scores.max(axis=1, keepdims=True)
+        scores -= most
+        own = own - most[:, 0]
+    return own - np.log(np.exp(scores, out=scores) @ np.ones(len(vectors), scores.dtype))
 
 
 class Trainer:
@@ -191,60 +202,77 @@ class Trainer:
     def step(self, two: np.ndarray, one: np.ndarray, word: np.ndarray) -> None:
         """Learn from words and the two before each."""
         m, n = self.model, len(word)
-        # Words of a class stand together and share their noise.
-        order = np.argsort(m.class_of[word], kind="stable")
+        # Classes are neighbours, so the words of a class stand together; they share their noise.
+        order = np.argsort(word.astype(np.uint16), kind="stable")
         two, one, word = two[order], one[order], word[order]
-        predicted, kind = m.predicted(two, one), m.class_of[word]
+        near, far, kind = m.words.take(one, axis=0), m.words.take(two, axis=0), m.class_of[word]
+        predicted = np.ones((n, WIDTH + 1), m.words.dtype)
+        predicted[:, :-1] = near @ m.turns[0] + far @ m.turns[1]
         pull = np.zeros_like(predicted)
+        starts = np.flatnonzero(np.append(True, kind[1:] != kind[:-1]))
+        sizes = np.diff(np.append(starts, n))
+        # How far each word's prediction moves the vectors of its class's noise, and that of its class.
+        moves = np.zeros((n, OTHERS + 1), predicted.dtype)
         learnt = []
         if len(m.heads) > 1:
             noise = np.minimum(np.searchsorted(self.steps, self.random.random(NOISE) * self.steps[-1]), len(m.heads) - 1)
-            own = m.heads[kind]
-            up = 1 - chance(np.einsum("ij,ij->i", predicted, own) - self.class_noise[kind])
+            own = m.heads.take(kind, axis=0)
+            moves[:, -1] = 1 - chance(np.einsum("ij,ij->i", predicted, own) - self.class_noise[kind])
             down = NOISE_RATE / NOISE * chance(predicted @ m.heads[noise].T - self.class_noise[noise])
-            pull += up[:, None] * own - down @ m.heads[noise]
-            learnt.append((2, np.append(kind, noise), np.concatenate([up[:, None] * predicted, -(down.T @ predicted)])))
-        starts = np.flatnonzero(np.append(True, kind[1:] != kind[:-1]))
+            own *= moves[:, -1:]
+            pull += own
+            pull -= down @ m.heads[noise]
+            class_noise = noise, -(down.T @ predicted)
         first, last = m.starts[kind[starts]][:, None], m.starts[kind[starts] + 1][:, None]
         drawn = self.below[first] + self.random.random((len(starts), OTHERS)) * (self.below[last] - self.below[first])
         noise = np.clip(np.searchsorted(self.below, drawn, "right") - 1, first, last - 1)
-        own = m.targets[word]
+        own = m.targets.take(word, axis=0)
         up = 1 - chance(np.einsum("ij,ij->i", predicted, own) - self.word_noise[word])
         own *= up[:, None]
         vectors, scores = m.targets[noise], np.empty((n, OTHERS), predicted.dtype)
         groups = [slice(*ends) for ends in zip(starts.tolist(), [*starts[1:].tolist(), n])]
         for group, others in zip(groups, vectors):
             np.matmul(predicted[group], others.T, out=scores[group])
-        scores -= np.repeat(self.word_noise[noise], np.diff(np.append(starts, n)), axis=0)
+        scores -= np.repeat(self.word_noise[noise], sizes, axis=0)
         down = NOISE_RATE / OTHERS * chance(scores)
-        push = np.empty_like(vectors)
+        moves[:, :-1] = -down
+        push = np.empty((len(starts), OTHERS + 1, WIDTH + 1), predicted.dtype)
         for group, others, away in zip(groups, vectors, push):
             own[group] -= down[group] @ others
-            np.matmul(down[group].T, predicted[group], out=away)
+            np.matmul(moves[group].T, predicted[group], out=away)
         pull += own
-        learnt.append((3, np.append(word, noise.ravel()),
-                       np.concatenate([up[:, None] * predicted, -push.reshape(-1, WIDTH + 1)])))
-        pull = pull[:, :-1]
-        turns = np.concatenate([m.words[one].T @ pull, m.words[two].T @ pull])
-        learnt += [(0, np.append(one, two), np.concatenate([pull @ m.turns[0].T, pull @ m.turns[1].T])),
-                   (1, np.arange(len(turns)), turns)]
-        for part, index, rows in learnt:
-            self.learn(part, index, rows / np.float32(n))
-
-    def learn(self, part: int, index: np.ndarray, rows: np.ndarray) -> None:
-        """Move each vector that ``index`` names by the sum of its rows."""
-        order = np.argsort(index, kind="stable")
+        if len(m.heads) > 1:
+            learnt.append((2, [(kind[starts], push[:, -1], sizes), (*class_noise, 1)]))
+        learnt.append((3, [(word, up[:, None] * predicted, 1), (noise.ravel(), push[:, :-1].reshape(-1, WIDTH + 1), 1)]))
+        pull = np.ascontiguousarray(pull[:, :-1])
+        turns = np.concatenate([near.T @ pull, far.T @ pull])
+        learnt += [(0, [(one, pull @ m.turns[0].T, 1), (two, pull @ m.turns[1].T, 1)]),
+                   (1, [(np.arange(len(turns)), turns, 1)])]
+        for part, sums in learnt:
+            self.learn(part, sums, n)
+
+    def learn(self, part: int, sums: list[tuple[np.ndarray, np.ndarray, np.ndarray | int]], n: int) -> None:
+        """Move vectors by the sums of their rows over ``n`` words.  Each of ``sums`` names
+        vectors, and has a row for each and how many uses that row stands for."""
+        times = np.concatenate([np.broadcast_to(t, len(at)) for at, _, t in sums])
+        index = np.concatenate([at for at, *_ in sums])
+        # Symbols fit in 16 bits, which sort fastest.
+        order = np.argsort(index.astype(np.uint16), kind="stable")
         index = index[order]
         starts = np.flatnonzero(np.append(True, index[1:] != index[:-1]))
-        at, slope = index[starts], np.add.reduceat(rows[order], starts)
-        self.uses[part][at] += np.diff(np.append(starts, len(index)))
+        at = index[starts]
+        slope = np.add.reduceat(np.concatenate([rows for _, rows, _ in sums]).take(order, axis=0), starts) / np.float32(n)
+        self.uses[part][at] += np.add.reduceat(times[order], starts)
         seen = self.seen[part][at] + slope ** 2
         self.seen[part][at] = seen
         self.model.parts()[part][at] += PACE * slope / np.sqrt(seen)
 
 
 def chance(score: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(np.minimum(-score, 50)))
+    out = np.minimum(-score, 50)
+    np.exp(out, out=out)
+    out += 1
+    return np.divide(1, out, out=out)
 
 
 def code_of(word: bytes) -> int:
@@ -260,13 +288,10 @@ class Vocabulary(dict):
         super().__init__(zip(common, range(len(common))))
         self.symbols = np.array([*range(1 + CODES, 1 + CODES + named), *map(code_of, common[named:]), END], np.int32)
 
-    def __missing__(self, word: bytes) -> int:
-        return -1
-
     def read(self, text: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """A text's words, their ranks, and their symbols with the end of the text."""
         words = text.lower().split()
-        ranks = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        ranks = np.fromiter(map(self.get, words, repeat(-1)), np.int64, len(words))
         symbols = self.symbols[np.append(ranks, -1)]
         others = np.flatnonzero(ranks < 0)
         symbols[others] = [code_of(words[i]) for i in others]

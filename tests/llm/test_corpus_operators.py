@@ -276,6 +276,22 @@ def test_near_copies_in_a_large_group(spark, tmp_path):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
 
 
+def test_context_vectors_are_multiplied_once_for_each_word():
+    model = bilinear.Bilinear.start(np.arange(1.0, 41.0))
+    one, two = np.array([3, 5, 3]), np.array([0, 3, 39])
+    assert model.turned.shape == (2, 40, bilinear.WIDTH)
+    want = model.words[one] @ model.turns[0] + model.words[two] @ model.turns[1]
+    np.testing.assert_allclose(model.predicted(two, one)[:, :-1], want, rtol=1e-4, atol=1e-6)
+
+
+@pytest.mark.parametrize("size", [1, 50, 500])
+def test_log_shares_of_large_scores(size):
+    scores = np.array([[1, -2, 0.5], [-1, -1.5, -3]], np.float32) * size
+    found = bilinear.log_shares(scores, np.eye(3, dtype=np.float32), np.array([1, 0]))
+    exact = scores.astype(float)
+    np.testing.assert_allclose(found, exact[[0, 1], [1, 0]] - np.logaddexp.reduce(exact, axis=1), rtol=1e-5, atol=1e-6)
+
+
 def test_bilinear_model_is_normalised():
     shares = np.full(50, 0.02)
     model = bilinear.Bilinear.start(shares)
